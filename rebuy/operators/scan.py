@@ -67,17 +67,23 @@ def _local_scan(key_names: list[str], value_names: list[str]):
 
 
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
-                   sums: dict[str, Column], num_partitions: int | None = None) -> DataFrame:
+                   sums: dict[str, Column], num_partitions: int | None = None,
+                   descending: Sequence[bool] | None = None) -> DataFrame:
     """Add inclusive running sums within each ``keys`` group in ``order``.
 
     ``keys`` must be non-null; ``keys`` plus ``order`` should identify a row
-    so that the order is total.  ``sums`` maps an output column to a
-    non-null numeric expression.  Output keeps every input column.
+    so that the order is total.  ``descending`` flags order columns sorted
+    from high to low (numeric columns only).  ``sums`` maps an output column
+    to a non-null numeric expression.  Output keeps every input column.
     """
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     keys = list(keys)
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
+    plain = [F.col(c) if isinstance(c, str) else c for c in order]
+    flags = list(descending) if descending is not None else [False] * len(plain)
+    order_cols = [c.desc() if d else c.asc() for c, d in zip(plain, flags)]
+    # The same order as a comparable value: descending columns negated.
+    order_value = [-c if d else c for c, d in zip(plain, flags)]
     value_names = [f"_scan_v{i}" for i in range(len(sums))]
     staged = df.select("*", *[expr.alias(v) for v, expr in zip(value_names, sums.values())])
 
@@ -94,7 +100,7 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     # One row per non-empty partition: its last key and that key's local total.
     last = scanned.groupBy(_PID).agg(F.max_by(
         F.struct(*[F.col(k) for k in keys], *[F.col(_LOCAL + v) for v in value_names]),
-        F.struct(*[F.col(k) for k in keys], *order_cols)).alias("last"))
+        F.struct(*[F.col(k) for k in keys], *order_value)).alias("last"))
     last = last.select(_PID, *[F.col("last")[k].alias(k) for k in keys],
                        *[F.col("last")[_LOCAL + v].alias(_LOCAL + v) for v in value_names])
     by_pid = Window.orderBy(_PID)

@@ -61,6 +61,8 @@ def duck(folder: str, sql: str, tables=("invoice_lines", "fold_predictions", "at
 
 
 def _norm(v):
+    """Plain Python value: structs and dicts become tuples of their values,
+    arrays tuples, NaN and NA None."""
     if v is None:
         return None
     if isinstance(v, np.generic):
@@ -69,10 +71,12 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
-    if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
-        return tuple(v.tolist())
-    if isinstance(v, list):
-        return tuple(v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if isinstance(v, tuple):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, (list, np.ndarray)):
+        return tuple(_norm(x) for x in list(v))
     try:
         if pd.isna(v):
             return None
@@ -82,7 +86,24 @@ def _norm(v):
 
 
 def _key(row):
-    return tuple((x is None, str(x) if not isinstance(x, float) else round(x, 6)) for x in row)
+    def k(x):
+        if isinstance(x, float):
+            return (x is None, round(x, 6))
+        if isinstance(x, tuple):
+            return (False, str(tuple(k(y) for y in x)))
+        return (x is None, str(x))
+    return tuple(k(x) for x in row)
+
+
+def _close(x, y, rel, abs_) -> bool:
+    if x is None or y is None:
+        return x is None and y is None
+    if isinstance(x, tuple) or isinstance(y, tuple):
+        return (isinstance(x, tuple) and isinstance(y, tuple) and len(x) == len(y)
+                and all(_close(a, b, rel, abs_) for a, b in zip(x, y)))
+    if isinstance(x, float) or isinstance(y, float):
+        return math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_)
+    return x == y
 
 
 def assert_frames_match(got: pd.DataFrame, expected: pd.DataFrame, rel=1e-9, abs_=1e-9):
@@ -93,14 +114,9 @@ def assert_frames_match(got: pd.DataFrame, expected: pd.DataFrame, rel=1e-9, abs
     g = sorted((tuple(_norm(v) for v in r) for r in got.itertuples(index=False)), key=_key)
     e = sorted((tuple(_norm(v) for v in r) for r in expected.itertuples(index=False)), key=_key)
     for a, b in zip(g, e):
-        for x, y in zip(a, b):
-            if isinstance(x, float) or isinstance(y, float):
-                assert x is not None and y is not None, (a, b)
-                assert math.isclose(float(x), float(y), rel_tol=rel, abs_tol=abs_), (a, b)
-            else:
-                assert x == y, (a, b)
+        assert _close(a, b, rel, abs_), (a, b)
 
 
 def spark_rows(df) -> pd.DataFrame:
     rows = df.collect()
-    return pd.DataFrame([r.asDict(recursive=False).values() for r in rows], columns=df.columns)
+    return pd.DataFrame([tuple(r) for r in rows], columns=df.columns)
