@@ -49,3 +49,13 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 def shuffle_partitions(spark: SparkSession) -> int:
     """The session's shuffle width, used where a job fixes a partition count."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def ship_to_tasks(module) -> None:
+    """Send a module's functions to Python workers by value, so tasks can run
+    them even where the package is not installed on the executors.  The
+    module must only import libraries the workers have (numpy, pandas,
+    pyspark)."""
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(module)
