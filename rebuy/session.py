@@ -59,3 +59,15 @@ def ship_to_tasks(module) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(module)
+
+
+def materialize(df):
+    """Keep a DataFrame that several later steps read.  With a shared
+    checkpoint folder the rows are written there and the lineage is cut, so a
+    lost executor costs a re-read, not a recomputation; otherwise the rows
+    are persisted (memory, spilling to disk) and recomputed if lost."""
+    from pyspark import StorageLevel
+
+    if checkpoint_dir(df.sparkSession):
+        return df.checkpoint(eager=True)
+    return df.persist(StorageLevel.MEMORY_AND_DISK)
