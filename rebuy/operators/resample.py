@@ -31,15 +31,18 @@ def _uniform(seed: int, index, salt: str):
 
 
 def smote(encoded: DataFrame, k: int = 5, seed: int = 42, label: str = "label",
-          neighbors: DataFrame | None = None) -> DataFrame:
+          neighbors: DataFrame | None = None, strict: bool = True) -> DataFrame:
     """All original rows (``synthetic`` false) plus synthetic minority rows
     (``synthetic`` true, ``CustomerID`` null) until both classes are equal.
-    Fewer than ``k + 1`` minority rows is an error."""
-    return _oversample(encoded, k, seed, label, neighbors).drop("draw")
+
+    Fewer than ``k + 1`` minority rows is an error; with ``strict`` false
+    (inside model search, where an early fold can be small) ``k`` shrinks to
+    the rows available and a class of one row is left as it is."""
+    return _oversample(encoded, k, seed, label, neighbors, strict).drop("draw")
 
 
 def _oversample(encoded: DataFrame, k: int, seed: int, label: str,
-                neighbors: DataFrame | None) -> DataFrame:
+                neighbors: DataFrame | None, strict: bool = True) -> DataFrame:
     """SMOTE rows with ``draw``, the synthetic row's draw index (null for
     original rows)."""
     spark = encoded.sparkSession
@@ -48,9 +51,13 @@ def _oversample(encoded: DataFrame, k: int, seed: int, label: str,
     counts = rows.agg(F.count_if(F.col("label") == minority_value).alias("m"),
                       F.count_if(F.col("label") != minority_value).alias("M")).first()
     n_min, n_maj = counts["m"], counts["M"]
-    if n_min < k + 1:
-        raise ValueError(f"SMOTE needs at least {k + 1} minority rows, found {n_min}")
     originals = rows.withColumn("synthetic", F.lit(False)).withColumn("draw", F.lit(None).cast("long"))
+    if n_min < k + 1:
+        if strict:
+            raise ValueError(f"SMOTE needs at least {k + 1} minority rows, found {n_min}")
+        if n_min < 2:
+            return originals
+        k = n_min - 1
     need = n_maj - n_min
     if need <= 0:
         return originals
@@ -75,9 +82,10 @@ def _oversample(encoded: DataFrame, k: int, seed: int, label: str,
     return originals.unionByName(synthetic)
 
 
-def smote_tomek(encoded: DataFrame, k: int = 5, seed: int = 42, label: str = "label") -> DataFrame:
+def smote_tomek(encoded: DataFrame, k: int = 5, seed: int = 42, label: str = "label",
+                strict: bool = True) -> DataFrame:
     """SMOTE, then remove both rows of every Tomek link of the result."""
-    resampled = materialize(_oversample(encoded, k, seed, label, None))
+    resampled = materialize(_oversample(encoded, k, seed, label, None, strict))
     keyed = resampled.withColumn(
         "_row", F.coalesce(F.col(KEY), F.concat(F.lit("~synthetic:"), F.col("draw").cast("string"))))
     links = tomek_links(keyed.select(F.col("_row").alias(KEY), "label", VEC))
