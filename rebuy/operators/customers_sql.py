@@ -195,3 +195,8 @@ GROUP BY Invoice, StockCode, Description, Quantity, InvoiceDate, Price, Customer
 HAVING count(*) > 1"""
 
 CUSTOMER_FEATURES_SQL = FEATURE_TABLE_SQL
+
+INGEST_TRANSACTIONS_SQL = """
+SELECT line_id, Invoice, StockCode, Description, Quantity, InvoiceDate, Price,
+       CAST(CAST(trunc(Customer_ID) AS BIGINT) AS VARCHAR) AS CustomerID, Country, sheet
+FROM invoice_lines WHERE Quantity > 0 AND Customer_ID IS NOT NULL"""

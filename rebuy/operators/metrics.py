@@ -72,7 +72,7 @@ def pr_curve(ladder: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
 
 
 def _ap_sum() -> Column:
-    return F.sum(F.col("pos") / F.col("P") * _precision())
+    return F.sum(F.when(F.col("P") > 0, F.col("pos") / F.col("P") * _precision()))
 
 
 def _auc_sum() -> Column:

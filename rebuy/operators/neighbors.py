@@ -196,7 +196,7 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 5,
 
 def approx_nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 5,
                              exclude_self: bool = True, pivots: int | None = None,
-                             spill: int = 2, seed: int = 0) -> DataFrame:
+                             spill: int = 3, seed: int = 0) -> DataFrame:
     """Approximate k nearest candidates in one pass: each candidate is placed
     in its ``spill`` nearest cells and each query searches its own cell.  No
     bound is computed, so no second pass or driver round trip is needed;

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from rebuy.operators import clean as clean_ops
 from rebuy.operators import customers as cust
 from rebuy.operators import ordering, profile
+from rebuy.sources.files import write_table
 from rebuy.sources.tables import PROFILED_TABLES, read_invoice_lines, table_path
 
 SHEETS = ("Year 2009-2010", "Year 2010-2011")
@@ -171,3 +172,14 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
     # Read with the stored schemas so names and order are exactly as stored.
     return profile.table_profile({name: spark.read.parquet(table_path(folder, name))
                                   for name in PROFILED_TABLES})
+
+
+def ingest_transactions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Read the raw lines with the declared schema, drop returns, write-offs
+    and guest lines, turn the customer number into text, and write the clean
+    line table (replacing earlier output).  Returns the written table."""
+    lines = read_invoice_lines(spark, folder)
+    clean = clean_ops.clean_transactions(lines, columns=clean_ops.INGEST_COLUMNS)
+    target = output or (spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rebuy_output/clean_lines")
+    write_table(clean, target)
+    return spark.read.parquet(target)
