@@ -292,3 +292,46 @@ def feature_table(clean: DataFrame, horizon: int = DEFAULT_HORIZON,
         countries = country_vocabulary(clean)
     features = customer_features(clean, horizon=horizon, **options)
     return add_country_flags(features, countries)
+
+
+def _adjacent_gaps(clean: DataFrame, order: list[str], name: str) -> DataFrame:
+    """Elapsed days between each clean line and the customer's next line in
+    ``order``.  Lines are numbered per customer by a running count over range
+    partitions, and line r is joined to line r + 1 on (customer, rank), so a
+    heavy customer is spread over many tasks."""
+    ranked = global_positions(clean.select(KEY, "line_id", "InvoiceDate"), order, name="_r", keys=[KEY])
+    following = ranked.select(KEY, (F.col("_r") - 1).alias("_r"), F.col("InvoiceDate").alias("_next"))
+    pairs = ranked.join(following, [KEY, "_r"], "inner")
+    return pairs.select(KEY, elapsed_days("_next", "InvoiceDate").alias(name))
+
+
+def gap_labels(clean: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
+    """The gap-based label variant, per customer:
+
+    * ``any_gap_label`` - 1 if two lines adjacent in file order are at most
+      ``horizon`` elapsed days apart (a later line dated earlier gives a
+      negative gap, which counts); lines of one invoice are 0 days apart, so
+      this is true for most multi-line customers;
+    * ``min_gap_days`` - the smallest gap between lines adjacent in time
+      order, 999 for a customer with a single line.
+    """
+    in_file = _adjacent_gaps(clean, ["line_id"], "g").groupBy(KEY).agg(
+        F.max((F.col("g") <= horizon).cast("int")).alias("_any"))
+    in_time = _adjacent_gaps(clean, ["InvoiceDate", "line_id"], "g").groupBy(KEY).agg(
+        F.min("g").alias("_min"))
+    customers = clean.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
+    return (customers.join(in_file, KEY, "left").join(in_time, KEY, "left").select(
+        KEY, F.coalesce(F.col("_any"), F.lit(0)).cast("long").alias("any_gap_label"),
+        F.coalesce(F.col("_min"), F.lit(NO_GAP_DAYS)).cast("long").alias("min_gap_days")))
+
+
+def feature_table_any_gap(clean: DataFrame, horizon: int = DEFAULT_HORIZON,
+                          countries: Sequence[str] | None = None, **options) -> DataFrame:
+    """The feature table with the gap-based label: ``did_repurchase_7d`` is
+    ``any_gap_label`` and ``days_to_repurchase`` is ``min_gap_days``."""
+    table = feature_table(clean, horizon=horizon, countries=countries, **options)
+    gaps = gap_labels(clean, horizon)
+    cols = [F.col("g.any_gap_label").alias("did_repurchase_7d") if c == "did_repurchase_7d"
+            else F.col("g.min_gap_days").alias("days_to_repurchase") if c == "days_to_repurchase"
+            else F.col(f"t.`{c}`") for c in table.columns]
+    return table.alias("t").join(gaps.alias("g"), KEY).select(*cols)

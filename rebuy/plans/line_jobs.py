@@ -99,6 +99,11 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return cust.feature_table(_clean(spark, folder))
 
 
+def feature_table_any_gap(spark: SparkSession, folder: str) -> DataFrame:
+    """The feature table with the gap-based label variant."""
+    return cust.feature_table_any_gap(_clean(spark, folder))
+
+
 def approx_early_diversity(spark: SparkSession, folder: str, days: int = 7,
                            relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct products per customer in the first ``days`` days,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from rebuy.functions.columns import customer_id_text, day_of_week, elapsed_days
 from rebuy.operators.clean import clean_transactions
-from rebuy.operators.customers import customer_features, repurchase_label
+from rebuy.operators.customers import customer_features, gap_labels, repurchase_label
 from rebuy.sources.tables import INVOICE_LINES_SCHEMA
 
 # Invented invoice lines covering day boundaries, ties, returns, guests,
@@ -97,3 +97,9 @@ def test_heavy_customer_is_salted_without_changing_results(spark):
     plain = customer_features(clean).collect()
     salted = customer_features(clean, hot_rows=1, salt_buckets=4).collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, salted))
+
+
+def test_edge_customers_gap_labels(spark):
+    gaps = {r["CustomerID"]: r for r in gap_labels(clean_transactions(edge_lines(spark))).collect()}
+    assert [gaps[str(i)]["any_gap_label"] for i in range(1, 6)] == [1, 0, 1, 1, 0]
+    assert [gaps[str(i)]["min_gap_days"] for i in range(1, 6)] == [0, 999, 0, 7, 8]
