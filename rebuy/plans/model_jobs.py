@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from rebuy.operators import encode, neighbors, resample
 from rebuy.operators.customers import NUMERIC_FEATURES, feature_table
 from rebuy.plans.line_jobs import _clean
+from rebuy.session import materialize
 from rebuy.sources.tables import read_new_customers
 
 
-def encoded_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """Model-input rows built from the invoice lines: key, label, vector."""
-    return encode.encoded_customers(feature_table(_clean(spark, folder)))
+def encoded_customers(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
+    """Model-input rows built from the invoice lines: key, label, vector.
+    They are kept (checkpointed when the cluster names a folder), since a
+    neighbour search reads them several times."""
+    return materialize(encode.encoded_customers(feature_table(_clean(spark, folder), horizon=horizon)))
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:
@@ -46,11 +49,9 @@ def tomek_links(spark: SparkSession, folder: str) -> DataFrame:
 def smote(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
     """Oversampled model-input rows (label: repurchase within ``horizon``
     days)."""
-    features = feature_table(_clean(spark, folder), horizon=horizon)
-    return resample.smote(encode.encoded_customers(features))
+    return resample.smote(encoded_customers(spark, folder, horizon))
 
 
 def smote_tomek(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
     """Oversampled rows with Tomek links removed."""
-    features = feature_table(_clean(spark, folder), horizon=horizon)
-    return resample.smote_tomek(encode.encoded_customers(features))
+    return resample.smote_tomek(encoded_customers(spark, folder, horizon))

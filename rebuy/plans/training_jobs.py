@@ -209,3 +209,93 @@ def save_load_model(spark: SparkSession, folder: str, settings: TreeSettings = G
     reloaded = boosting.load_model(fresh, path)
     after = reloaded.score(rows, keep=["_row"]).withColumnRenamed("prediction", "after")
     return before.join(after, "_row").select(KEY, "before", "after")
+
+
+def explain_model(spark: SparkSession, folder: str, n: int = 200, seed: int = 0,
+                  model_path: str | None = None) -> DataFrame:
+    """Rebuild the features, sample up to ``n`` customers in chronological
+    order, encode them with the saved model's own stages, attribute its
+    log-odds to the inputs with exact TreeSHAP and summarise the
+    attributions per feature."""
+    from rebuy.operators import explain, ordering
+    from rebuy.operators.boosting import VECTOR
+    from pyspark.ml.functions import vector_to_array
+
+    path = model_path or default_model_path(spark)
+    model = _model(spark, folder, path)
+    features = feature_table(_clean(spark, folder), countries=[
+        c["name"][len("country_"):] for c in model.inputs if c["name"].startswith("country_")])
+    sample = ordering.sample_ordered(features.select(KEY, "first_date"), n=n, seed=seed)
+    rows = features.join(F.broadcast(sample.select(KEY)), KEY)
+    scaler, assembler = model.pipeline.stages[0], model.pipeline.stages[1]
+    encoded = assembler.transform(scaler.transform(rows)).select(KEY, vector_to_array(VECTOR).alias("v"))
+    names = [c["name"] for c in model.inputs]
+    keyed = encoded.select(KEY, F.map_from_arrays(F.array(*[F.lit(c) for c in names]), "v").alias("values"))
+    nodes = explain.mllib_tree_nodes(spark, f"{path}/pipeline", names)
+    shap = explain.shap_values(keyed, nodes, names)
+    values = keyed.select(KEY, F.explode("values").alias("feature", "feature_value"))
+    attributions = shap.join(values, [KEY, "feature"]).select(
+        F.lit(0).cast("long").alias("trial_id"), KEY, "feature", "feature_value", "attribution")
+    return explain.explanation_summary(attributions)
+
+
+#: Search space of the guided search: depth, trees and split penalty.
+ADAPTIVE_DEPTH = (3, 6)
+ADAPTIVE_TREES = (200, 600)
+ADAPTIVE_GAMMA = (0.001, 5.0)
+
+
+def _draw(rng, depths, trees, gammas, around=None):
+    import math
+
+    lo_g, hi_g = math.log(gammas[0]), math.log(gammas[1])
+    step = max(1, (trees[1] - trees[0]) // 4)
+    if around is None:
+        depth = int(rng.integers(depths[0], depths[1] + 1))
+        n = int(rng.integers(trees[0], trees[1] + 1))
+        gamma = math.exp(rng.uniform(lo_g, hi_g))
+    else:
+        depth = int(min(depths[1], max(depths[0], around[0] + rng.integers(-1, 2))))
+        n = int(min(trees[1], max(trees[0], around[1] + rng.integers(-step, step + 1))))
+        gamma = math.exp(min(hi_g, max(lo_g, math.log(around[2]) + rng.normal(0, 0.5))))
+    return depth, n, gamma
+
+
+def adaptive_search(spark: SparkSession, folder: str, trials: int = 30, batch: int = 3,
+                    folds: int = 5, test_size: int = 180, seed: int = 42,
+                    parallelism: int = 15, depths=ADAPTIVE_DEPTH, trees_range=ADAPTIVE_TREES,
+                    gammas=ADAPTIVE_GAMMA) -> DataFrame:
+    """Guided search over depth (3-6), trees (200-600) and split penalty
+    (0.001-5, log scale) with SMOTE + Tomek, row and column sampling 0.8 and
+    the class weight, in rounds of ``batch`` trials on the chronological
+    folds.  The first round samples the space; each later round samples near
+    the best trials so far.  The penalty is a total gain, so it is divided by
+    the training row count to give MLlib's per-weight ``minInfoGain``."""
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    features = training_features(spark, folder)
+    n_train = max(1, features.count() - test_size)
+    history: list[tuple[int, int, float, float | None, float | None]] = []
+    for round_no in range(max(1, trials // batch)):
+        scored_so_far = sorted((h for h in history if h[3] is not None), key=lambda h: -h[3])
+        if round_no == 0 or not scored_so_far:
+            drawn = [_draw(rng, depths, trees_range, gammas) for _ in range(batch)]
+        else:
+            top = scored_so_far[:batch]
+            drawn = [_draw(rng, depths, trees_range, gammas, around=top[i % len(top)][:3])
+                     for i in range(batch)]
+        candidates = [TreeSettings(n_estimators=t, max_depth=d, learning_rate=0.05, subsample=0.8,
+                                   colsample=0.8, min_info_gain=g / n_train, sampler="smote_tomek",
+                                   class_weight=True) for d, t, g in drawn]
+        _, by_trial, means, _, _ = _search(features, candidates, folds, test_size, parallelism)
+        for i, (d, t, g) in enumerate(drawn):
+            r = by_trial.get(i)
+            history.append((d, t, g, means[i], r["std_score"] if r else None))
+    ranked = sorted(range(len(history)), key=lambda i: (history[i][3] is None, -(history[i][3] or 0)))
+    rank = {i: 1 + sum(1 for j in range(len(history)) if history[j][3] is not None and history[i][3] is not None
+                       and history[j][3] > history[i][3]) for i in ranked}
+    rows = [(i + 1, i // batch, d, t, g, m, s, rank[i] if m is not None else None)
+            for i, (d, t, g, m, s) in enumerate(history)]
+    return spark.createDataFrame(rows, "trial int, round int, max_depth int, n_estimators int, gamma double, "
+                                       "mean_score double, std_score double, rank int")
