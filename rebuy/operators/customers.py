@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.functions.columns import (
-    NO_GAP_DAYS, calendar_days, day_of_week, elapsed_days, exact_sum, hour_of_day, line_revenue)
+    NO_GAP_DAYS, calendar_days, day_of_week, elapsed_days, hour_of_day, line_revenue)
 from rebuy.operators.keyed import DEFAULT_HOT_ROWS, DEFAULT_SALT_BUCKETS, attach_per_key
 from rebuy.operators.scan import global_positions
 
@@ -221,26 +221,50 @@ def country_vocabulary(clean: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+#: Larger than any line id: sorts lines that must not be picked last.
+_LAST = 1 << 62
+
+
+def all_countries(clean: DataFrame) -> list[str]:
+    """Sorted distinct non-null countries of the clean lines (bounded by the
+    number of countries, so collected)."""
+    rows = clean.where(F.col("Country").isNotNull()).select("Country").distinct().collect()
+    return sorted(r[0] for r in rows)
+
+
 def customer_features(clean: DataFrame, horizon: int = DEFAULT_HORIZON,
                       early_days: int = DEFAULT_EARLY_DAYS,
                       diversity_days: int = DEFAULT_DIVERSITY_DAYS, **salting) -> DataFrame:
     """All per-customer features in one aggregate over the annotated lines,
-    with ``first_country`` still as text."""
+    with ``first_country`` still as text.
+
+    Every aggregation buffer is fixed-width so Spark uses hash aggregation:
+    the first line's values are ``min_by`` a numeric key (lines at the first
+    purchase time first, then by line id), and the first country is carried
+    as its index in the sorted country vocabulary."""
+    countries = all_countries(clean)
+    vocabulary = F.array(*[F.lit(c) for c in countries]) if countries else F.array().cast("array<string>")
     lines = with_first_date(clean, **salting)
     elapsed = F.col("elapsed_days")
+    at_first = F.col("InvoiceDate") == F.col("first_date")
+    first_key = F.when(at_first, F.col("line_id")).otherwise(F.lit(_LAST) + F.col("line_id"))
+    country_key = F.when(F.col("Country").isNotNull(), F.col("line_id")).otherwise(F.lit(_LAST))
+    # 0 stands for "no country"; buffers then never hold a null value.
+    country_index = F.coalesce(F.array_position(vocabulary, F.col("Country")), F.lit(0)).cast("int")
     same_day = F.to_date("InvoiceDate") == F.to_date("first_date")
     agg = lines.groupBy(KEY).agg(
         F.min("first_date").alias("first_date"),
         F.max("InvoiceDate").alias("last_date"),
         F.count_distinct("Invoice").alias("total_orders"),
         F.sum("Quantity").cast("long").alias("total_quantity"),
-        _first_line_struct().alias("f"),
-        _first_country().alias("first_country"),
+        F.min_by("Quantity", first_key).alias("_q"),
+        F.min_by("Price", first_key).alias("_p"),
+        F.min_by(country_index, country_key).alias("_country"),
         F.count_distinct(F.when(same_day, F.col("StockCode"))).alias("diversity_first_day"),
-        F.count_if(F.col("InvoiceDate") == F.col("first_date")).alias("_at_first"),
+        F.count_if(at_first).alias("_at_first"),
         F.min(F.when(F.col("InvoiceDate") > F.col("first_date"), F.col("InvoiceDate"))).alias("_next"),
         F.count_distinct(F.when(elapsed <= early_days, F.col("Invoice"))).alias("freq_3d"),
-        exact_sum(F.when(elapsed <= early_days, line_revenue())).alias("monetary_3d"),
+        F.sum(F.when(elapsed <= early_days, line_revenue())).alias("monetary_3d"),
         F.count_distinct(F.when(elapsed <= diversity_days, F.col("StockCode"))).alias("diversity_7d"),
         F.min(F.when(elapsed > 0, elapsed)).alias("_days"))
     recency = (F.when(F.col("_at_first") >= 2, F.lit(0))
@@ -253,10 +277,10 @@ def customer_features(clean: DataFrame, horizon: int = DEFAULT_HORIZON,
         F.coalesce(F.col("_days"), F.lit(0)).cast("long").alias("days_to_repurchase"),
         F.col("total_orders").cast("long").alias("total_orders"),
         "total_quantity",
-        F.col("f.Quantity").alias("first_quantity"),
-        line_revenue("f.Quantity", "f.Price").alias("first_revenue"),
+        F.col("_q").alias("first_quantity"),
+        line_revenue("_q", "_p").alias("first_revenue"),
         F.col("diversity_first_day").cast("long").alias("diversity_first_day"),
-        "first_country",
+        F.when(F.col("_country") > 0, F.element_at(vocabulary, F.col("_country"))).alias("first_country"),
         recency.alias("recency_2nd"),
         F.col("freq_3d").cast("long").alias("freq_3d"),
         F.coalesce(F.col("monetary_3d"), F.lit(0.0)).alias("monetary_3d"),
