@@ -61,26 +61,39 @@ def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _top_k(qx, qid, cx, cid, k, exclude_self, block_values: int = 4_000_000):
     """Brute-force k nearest of each query among the given candidates, a
-    block of queries at a time so memory stays bounded."""
+    block of queries at a time so memory stays bounded.  Candidates are put
+    in key order first, so a stable sort on the rounded distance breaks ties
+    by key."""
     out_rows = []
     if len(qid) == 0 or len(cid) == 0:
         return out_rows
     cid = np.asarray(cid, dtype=object)
-    id_order = np.argsort(cid, kind="stable")
+    order = np.argsort(cid, kind="stable")
+    cid, cx = cid[order], cx[order]
+    qid_arr = np.asarray(qid, dtype=object)
+    position = {c: i for i, c in enumerate(cid)}
+    take = min(k, len(cid) - (1 if exclude_self else 0))
+    if take <= 0:
+        return out_rows
     step = max(1, block_values // max(1, cx.shape[0] * max(1, cx.shape[1])))
+    ranks = np.arange(1, take + 1)
     for start in range(0, len(qid), step):
         block = qx[start:start + step]
         d = np.sqrt(((block[:, None, :] - cx[None, :, :]) ** 2).sum(-1))
         rounded = np.round(d, 9)
+        if exclude_self:
+            for r, q in enumerate(qid_arr[start:start + step]):
+                j = position.get(q)
+                if j is not None:
+                    rounded[r, j] = np.inf
+        best = np.argsort(rounded, axis=1, kind="stable")[:, :take]
         for r in range(block.shape[0]):
-            q = qid[start + r]
-            keep = cid != q if exclude_self else np.ones(len(cid), dtype=bool)
-            cand = id_order[keep[id_order]]
-            if cand.size == 0:
-                continue
-            order = cand[np.argsort(rounded[r, cand], kind="stable")][:k]
-            for rank, c in enumerate(order, start=1):
-                out_rows.append((q, rank, cid[c], float(d[r, c])))
+            q = qid_arr[start + r]
+            cols = best[r]
+            valid = np.isfinite(rounded[r, cols])
+            for rank, c, ok in zip(ranks, cols, valid):
+                if ok:
+                    out_rows.append((q, int(rank), cid[c], float(d[r, c])))
     return out_rows
 
 
