@@ -38,6 +38,7 @@ from rebuy.operators.customers import NUMERIC_FEATURES
 from rebuy.operators.encode import country_columns
 from rebuy.operators.ordering import chronological_position, fold_bounds
 from rebuy.session import materialize
+from rebuy.sources import versions
 
 KEY = "CustomerID"
 LABEL = "did_repurchase_7d"
@@ -200,14 +201,16 @@ def signature(features: DataFrame, inputs: list[str]) -> list[dict]:
 
 
 def save_model(spark: SparkSession, model: PipelineModel, path: str, inputs: list[dict],
-               threshold: float, settings: TreeSettings) -> None:
-    """Save the pipeline and, beside it, its signature, threshold and
-    settings (one JSON row written by Spark, so any shared file system
-    works)."""
-    model.write().overwrite().save(f"{path}/pipeline")
+               threshold: float, settings: TreeSettings) -> str:
+    """Save the pipeline as a new version under ``path`` and, beside it, its
+    signature, threshold and settings (one JSON row written by Spark, so any
+    shared file system works).  The metadata is written last, so a version
+    is complete once it exists; loading takes the newest complete version."""
+    location = versions.new_version_path(path)
+    model.write().save(f"{location}/pipeline")
     meta = json.dumps({"inputs": inputs, "threshold": threshold, "settings": asdict(settings)})
-    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/metadata")
+    spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{location}/metadata")
+    return location
 
 
 @dataclass
@@ -216,6 +219,7 @@ class SavedModel:
     inputs: list[dict]
     threshold: float
     settings: TreeSettings
+    location: str | None = None
 
     def check_inputs(self, rows: DataFrame) -> None:
         """A missing model input column is an error naming it."""
@@ -232,15 +236,19 @@ class SavedModel:
         return positive_probability(self.pipeline, typed, keep=keep)
 
 
+_MODEL_MARKER = "metadata/_SUCCESS"
+
+
 def load_model(spark: SparkSession, path: str) -> SavedModel:
-    pipeline = PipelineModel.load(f"{path}/pipeline")
-    meta = json.loads(spark.read.text(f"{path}/metadata").first()[0])
+    """The newest complete model version saved under ``path``."""
+    location = versions.latest_version(spark, path, marker=_MODEL_MARKER)
+    if location is None:
+        raise FileNotFoundError(f"no saved model under {path}")
+    pipeline = PipelineModel.load(f"{location}/pipeline")
+    meta = json.loads(spark.read.text(f"{location}/metadata").first()[0])
     return SavedModel(pipeline, meta["inputs"], float(meta["threshold"]),
-                      replace(TreeSettings(), **meta["settings"]))
+                      replace(TreeSettings(), **meta["settings"]), location)
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{path}/metadata")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+    return versions.latest_version(spark, path, marker=_MODEL_MARKER) is not None

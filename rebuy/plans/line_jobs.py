@@ -182,9 +182,9 @@ def table_profile(spark: SparkSession, folder: str) -> DataFrame:
 def ingest_transactions(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Read the raw lines with the declared schema, drop returns, write-offs
     and guest lines, turn the customer number into text, and write the clean
-    line table (replacing earlier output).  Returns the written table."""
+    line table as a new version that replaces earlier output for readers.
+    Returns the written table."""
     lines = read_invoice_lines(spark, folder)
     clean = clean_ops.clean_transactions(lines, columns=clean_ops.INGEST_COLUMNS)
     target = output or (spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rebuy_output/clean_lines")
-    write_table(clean, target)
-    return spark.read.parquet(target)
+    return spark.read.parquet(write_table(clean, target))

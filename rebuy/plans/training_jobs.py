@@ -19,6 +19,7 @@ from rebuy.operators.trials import fold_score_arrays
 from rebuy.plans.line_jobs import _clean
 from rebuy.session import materialize
 from rebuy.sources.tables import read_new_customers
+from rebuy.sources.versions import write_csv_version, write_parquet_version
 
 MODEL_FOLDER = "rebuy_models/repurchase"
 OUTPUT_FOLDER = "rebuy_output"
@@ -175,9 +176,8 @@ def score_customers(spark: SparkSession, folder: str, model_path: str | None = N
     CustomerID as given; written as a headed CSV and returned."""
     model = _model(spark, folder, model_path)
     scored = model.score(read_new_customers(spark, folder), keep=[KEY])
-    scored.write.mode("overwrite").option("header", True).csv(
-        output or default_output_path(spark, "predictions"))
-    return scored
+    written = write_csv_version(scored, output or default_output_path(spark, "predictions"))
+    return spark.read.option("header", True).schema(scored.schema).csv(written)
 
 
 def score_and_decide(spark: SparkSession, folder: str, model_path: str | None = None,
@@ -188,8 +188,8 @@ def score_and_decide(spark: SparkSession, folder: str, model_path: str | None =
     scored = model.score(read_new_customers(spark, folder), keep=[KEY])
     decided = scored.select(KEY, "prediction", F.lit(model.threshold).alias("threshold"),
                             (F.col("prediction") >= F.lit(model.threshold)).cast("int").alias("decision"))
-    decided.write.mode("overwrite").parquet(output or default_output_path(spark, "decisions"))
-    return decided
+    written = write_parquet_version(decided, output or default_output_path(spark, "decisions"))
+    return spark.read.parquet(written)
 
 
 def save_load_model(spark: SparkSession, folder: str, settings: TreeSettings = GRID[0],
@@ -231,7 +231,7 @@ def explain_model(spark: SparkSession, folder: str, n: int = 200, seed: int = 0,
     encoded = assembler.transform(scaler.transform(rows)).select(KEY, vector_to_array(VECTOR).alias("v"))
     names = [c["name"] for c in model.inputs]
     keyed = encoded.select(KEY, F.map_from_arrays(F.array(*[F.lit(c) for c in names]), "v").alias("values"))
-    nodes = explain.mllib_tree_nodes(spark, f"{path}/pipeline", names)
+    nodes = explain.mllib_tree_nodes(spark, f"{model.location}/pipeline", names)
     shap = explain.shap_values(keyed, nodes, names)
     values = keyed.select(KEY, F.explode("values").alias("feature", "feature_value"))
     attributions = shap.join(values, [KEY, "feature"]).select(
