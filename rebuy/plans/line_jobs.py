@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from rebuy.operators import clean as clean_ops
 from rebuy.operators import customers as cust
 from rebuy.operators import ordering, profile
-from rebuy.sources.files import write_table
+from rebuy.sources.files import write_csv, write_table
 from rebuy.sources.tables import PROFILED_TABLES, read_invoice_lines, table_path
 
 SHEETS = ("Year 2009-2010", "Year 2010-2011")
@@ -188,3 +188,17 @@ def ingest_transactions(spark: SparkSession, folder: str, output: str | None = N
     clean = clean_ops.clean_transactions(lines, columns=clean_ops.INGEST_COLUMNS)
     target = output or (spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rebuy_output/clean_lines")
     return spark.read.parquet(write_table(clean, target))
+
+
+def scoring_batch(spark: SparkSession, folder: str, n: int = 15, seed: int = 0,
+                  output: str | None = None) -> DataFrame:
+    """Export ``n`` seeded random customers' feature rows for scoring: the
+    feature table without label, dates and repurchase gap, written as a new
+    headed CSV version and returned."""
+    table = cust.feature_table(_clean(spark, folder))
+    drawn = ordering.sample_exact(table.select("CustomerID", "first_date"), n=n, seed=seed)
+    rows = table.join(F.broadcast(drawn.select("CustomerID")), "CustomerID").drop(
+        "did_repurchase_7d", "first_date", "last_date", "days_to_repurchase")
+    target = output or (spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/rebuy_output/scoring_batch")
+    written = write_csv(rows, target)
+    return spark.read.option("header", True).schema(rows.schema).csv(written)
