@@ -8,13 +8,13 @@ and Ooi, 2012):
 1. A few pivots are drawn (their number is a parameter, so what reaches the
    driver is bounded) and every row learns its distance to each pivot.
 2. Each query row finds its k nearest among the candidates of its own cell;
-   the largest such k-th distance in a cell, ``theta``, bounds how far any
-   true neighbour of that cell's rows can be.
-3. A candidate ``y`` of cell j can only be within ``theta_i`` of a row of
-   cell i if its distance to the bisecting hyperplane,
-   ``(d(y, p_i)^2 - d(y, p_j)^2) / (2 d(p_i, p_j))``, is at most ``theta_i``;
-   only such candidates are copied to cell i.
-4. Each cell's rows are compared with its own and copied candidates.
+   its k-th distance ``r`` bounds how far its true neighbours can be.
+3. A candidate in cell j can only be within ``r`` of a query ``x`` of cell i
+   if the hyperplane bisecting pivots i and j is, that is if
+   ``(d(x, p_j)^2 - d(x, p_i)^2) / (2 d(p_i, p_j)) <= r``; the query visits
+   only such cells (outliers with a large ``r`` visit more cells, but only
+   they do).
+4. Each query keeps its k best over the cells it searched.
 
 The result is exact.  Cells are compared within one task each (a cogroup),
 so the pivot count should give cells of a few thousand rows.  Distances are
@@ -29,11 +29,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rebuy.session import ship_to_tasks
+from rebuy.session import materialize, ship_to_tasks
 
 ship_to_tasks(sys.modules[__name__])
 
@@ -139,26 +139,6 @@ def _cell_search(k: int, exclude_self: bool, kth_only: bool):
     return run
 
 
-def _replicate(theta: np.ndarray, pivot_gap: np.ndarray):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            pd_ = np.stack(pdf["pdist"].to_numpy())
-            home = pdf["cell"].to_numpy()
-            d_home = pd_[np.arange(len(pdf)), home]
-            gap = pivot_gap[home]
-            with np.errstate(divide="ignore", invalid="ignore"):
-                bound = (pd_ ** 2 - d_home[:, None] ** 2) / (2.0 * gap)
-            send = bound <= theta[None, :] + 1e-9
-            send[np.arange(len(pdf)), home] = False
-            r_idx, c_idx = np.nonzero(send)
-            yield pd.DataFrame({KEY: pdf[KEY].to_numpy()[r_idx],
-                                VEC: pdf[VEC].to_numpy()[r_idx],
-                                "cell": c_idx.astype("int32")})
-    return run
-
-
 def _pivots(candidates: DataFrame, count: int, seed: int) -> np.ndarray:
     drawn = (candidates.select(VEC, F.md5(F.concat(F.lit(f"{seed}:"), F.col(KEY))).alias("_h"))
              .orderBy("_h").limit(count * 2).collect())
@@ -173,6 +153,37 @@ def _pivots(candidates: DataFrame, count: int, seed: int) -> np.ndarray:
     return np.array(out, dtype=float)
 
 
+def _home_search(k: int, exclude_self: bool, gap: np.ndarray):
+    """Search each query's home cell, then list the other cells its true
+    neighbours could lie in: cell j is needed only if the bisecting
+    hyperplane between the home pivot and pivot j is within the query's
+    k-th distance found so far."""
+
+    def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
+        if queries.empty:
+            return pd.DataFrame({KEY: [], VEC: [], "visit": [], "found": []})
+        qid = queries[KEY].tolist()
+        rows = _top_k(_matrix(queries[VEC]), qid, _matrix(cands[VEC]), cands[KEY].tolist(),
+                      k, exclude_self)
+        found: dict = {q: [] for q in qid}
+        for q, _, nb_id, dist in rows:
+            found[q].append((nb_id, dist))
+        pdist = np.stack(queries["pdist"].to_numpy())
+        home = queries["cell"].to_numpy()
+        d_home = pdist[np.arange(len(queries)), home]
+        radius = np.array([max((d for _, d in found[q]), default=math.inf) if len(found[q]) >= k
+                           else math.inf for q in qid])
+        with np.errstate(divide="ignore", invalid="ignore"):
+            bound = (pdist ** 2 - d_home[:, None] ** 2) / (2.0 * gap[home])
+        need = bound <= radius[:, None] + 1e-9
+        need[np.arange(len(queries)), home] = False
+        return pd.DataFrame({KEY: qid, VEC: queries[VEC].to_numpy(),
+                             "visit": [list(np.nonzero(r)[0].astype("int32")) for r in need],
+                             "found": [[{"neighbor_id": n, "distance": d} for n, d in found[q]] for q in qid]})
+
+    return run
+
+
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 5,
                       exclude_self: bool = True, pivots: int | None = None,
                       seed: int = 0) -> DataFrame:
@@ -180,6 +191,9 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 5,
 
     Both inputs have ``CustomerID`` and ``features`` (array<double>).  Output:
     one row per (query, rank) with the neighbour's key and true distance.
+    Each query searches its own cell, then visits only the cells the
+    hyperplane bound cannot rule out; the per-query results are merged, at
+    most k per visited cell.
     """
     queries = queries.select(KEY, VEC)
     candidates = candidates.select(KEY, VEC)
@@ -190,21 +204,25 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 5,
         return queries.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
     gap = _pivot_distances(piv, piv)
 
-    q_cells = _with_cells(queries, piv, with_distances=False)
-    c_cells = _with_cells(candidates, piv, with_distances=True)
-    theta_schema = T.StructType([T.StructField("cell", T.IntegerType()),
-                                 T.StructField("theta", T.DoubleType())])
-    local = (q_cells.groupBy("cell").cogroup(c_cells.select(KEY, VEC, "cell").groupBy("cell"))
-             .applyInPandas(_cell_search(k, exclude_self, kth_only=True), theta_schema))
-    theta = np.full(len(piv), 0.0)
-    for row in local.collect():
-        theta[row["cell"]] = row["theta"]
-    copies = c_cells.mapInPandas(_replicate(theta, gap), T.StructType([
+    q_cells = _with_cells(queries, piv, with_distances=True)
+    c_cells = _with_cells(candidates, piv, with_distances=False)
+    home_schema = T.StructType([
         T.StructField(KEY, T.StringType()), T.StructField(VEC, T.ArrayType(T.DoubleType())),
-        T.StructField("cell", T.IntegerType())]))
-    searched = c_cells.select(KEY, VEC, "cell").unionByName(copies)
-    return (q_cells.groupBy("cell").cogroup(searched.groupBy("cell"))
+        T.StructField("visit", T.ArrayType(T.IntegerType())),
+        T.StructField("found", T.ArrayType(T.StructType([
+            T.StructField("neighbor_id", T.StringType()), T.StructField("distance", T.DoubleType())])))])
+    home = materialize(q_cells.groupBy("cell").cogroup(c_cells.groupBy("cell"))
+                       .applyInPandas(_home_search(k, exclude_self, gap), home_schema))
+    visitors = home.select(KEY, VEC, F.explode("visit").alias("cell"))
+    away = (visitors.groupBy("cell").cogroup(c_cells.groupBy("cell"))
             .applyInPandas(_cell_search(k, exclude_self, kth_only=False), NEIGHBOR_SCHEMA))
+    near = home.select(KEY, F.explode("found").alias("f")).select(
+        KEY, "f.neighbor_id", "f.distance")
+    merged = near.unionByName(away.select(KEY, "neighbor_id", "distance"))
+    # Each query has at most k rows per visited cell here.
+    order = Window.partitionBy(KEY).orderBy(F.round("distance", 9), F.col("neighbor_id"))
+    ranked = merged.withColumn("rank", F.row_number().over(order).cast("int"))
+    return ranked.where(F.col("rank") <= k).select(KEY, "rank", "neighbor_id", "distance")
 
 
 def approx_nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 5,
