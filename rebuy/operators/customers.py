@@ -359,3 +359,23 @@ def feature_table_any_gap(clean: DataFrame, horizon: int = DEFAULT_HORIZON,
             else F.col("g.min_gap_days").alias("days_to_repurchase") if c == "days_to_repurchase"
             else F.col(f"t.`{c}`") for c in table.columns]
     return table.alias("t").join(gaps.alias("g"), KEY).select(*cols)
+
+
+def nth_lines(clean: DataFrame, positions: Sequence[int] = (0, 1), **salting) -> DataFrame:
+    """Each customer's lines at the given zero-based positions of its
+    (InvoiceDate, line_id) order, with the position as ``line_rank``."""
+    ranked = global_positions(clean, ["InvoiceDate", "line_id"], name="line_rank", keys=[KEY])
+    return ranked.where(F.col("line_rank").isin(list(positions)))
+
+
+def complete_follow_up(features: DataFrame, horizon: int = DEFAULT_HORIZON,
+                       data_end=None) -> DataFrame:
+    """Keep customers whose first purchase is at least ``horizon`` days
+    before the end of the data (by default the latest purchase in
+    ``features``, one scalar aggregate), so every kept label had its whole
+    window observed."""
+    if data_end is None:
+        data_end = features.agg(F.max("last_date")).first()[0]
+    if data_end is None:
+        return features
+    return features.where(F.col("first_date") <= F.lit(data_end) - F.expr(f"INTERVAL {int(horizon)} DAYS"))

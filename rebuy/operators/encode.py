@@ -17,12 +17,21 @@ from collections.abc import Sequence
 from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from rebuy.operators.customers import NUMERIC_FEATURES
 
 COUNTRY_PREFIX = "country_"
 
 
+def columns_by_type(df: DataFrame) -> tuple[list[str], list[str]]:
+    """(numeric, boolean) column names of ``df`` from its schema, in order;
+    other columns (keys, dates, text) are in neither."""
+    numeric = [f.name for f in df.schema.fields if isinstance(f.dataType, T.NumericType)]
+    flags = [f.name for f in df.schema.fields if isinstance(f.dataType, T.BooleanType)]
+    return numeric, flags
+
+
 def country_columns(df: DataFrame) -> list[str]:
     """The country flag columns of a feature table, in sorted name order."""
     return sorted(c for c in df.columns if c.startswith(COUNTRY_PREFIX))

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rebuy.functions.columns import customer_id_text, day_of_week, elapsed_days
 from rebuy.operators.clean import clean_transactions
-from rebuy.operators.customers import customer_features, gap_labels, repurchase_label
+from rebuy.operators.customers import (
+    complete_follow_up, customer_features, gap_labels, nth_lines, repurchase_label)
 from rebuy.sources.tables import INVOICE_LINES_SCHEMA
 
 # Invented invoice lines covering day boundaries, ties, returns, guests,
@@ -103,3 +104,12 @@ def test_edge_customers_gap_labels(spark):
     gaps = {r["CustomerID"]: r for r in gap_labels(clean_transactions(edge_lines(spark))).collect()}
     assert [gaps[str(i)]["any_gap_label"] for i in range(1, 6)] == [1, 0, 1, 1, 0]
     assert [gaps[str(i)]["min_gap_days"] for i in range(1, 6)] == [0, 999, 0, 7, 8]
+
+
+def test_nth_lines_and_follow_up(spark):
+    clean = clean_transactions(edge_lines(spark))
+    second = {r["CustomerID"]: r["line_id"] for r in nth_lines(clean, [1]).collect()}
+    assert second == {"1": 1, "3": 9, "4": 10, "5": 13}
+    feats = customer_features(clean)
+    kept = {r["CustomerID"] for r in complete_follow_up(feats, horizon=7).collect()}
+    assert kept == {"1", "3", "4", "5"}
