@@ -43,6 +43,8 @@ from rebuy.sources import versions
 KEY = "CustomerID"
 LABEL = "did_repurchase_7d"
 VECTOR = "model_features"
+#: Target rows per partition of the rows a boosted-tree fit reads.
+ROWS_PER_FIT_PARTITION = 200_000
 
 
 @dataclass(frozen=True)
@@ -117,13 +119,18 @@ def fit_model(train: DataFrame, settings: TreeSettings, label: str = LABEL,
         encoded = balanced.select(KEY, F.col("label").cast("double").alias("label"),
                                   array_to_vector("features").alias(VECTOR))
     weighted = settings.class_weight
+    counts = rows.agg(F.count_if(F.col("label") == 0).alias("n"),
+                      F.count_if(F.col("label") == 1).alias("p")).first()
     if weighted:
-        counts = rows.agg(F.count_if(F.col("label") == 0).alias("n"),
-                          F.count_if(F.col("label") == 1).alias("p")).first()
         ratio = counts["n"] / counts["p"] if counts["p"] else 1.0
         encoded = encoded.withColumn(
             "weight", F.when(F.col("label") == 1, F.lit(float(ratio))).otherwise(F.lit(1.0)))
-    fitted = _classifier(settings, weighted).fit(materialize(encoded))
+    # Every tree runs several passes over the rows; partitions sized to the
+    # data (about ROWS_PER_FIT_PARTITION rows each) keep per-task overhead
+    # from dominating small fits while large fits keep their parallelism.
+    rows_estimate = 2 * max(counts["n"], counts["p"])
+    parts = max(1, min(encoded.rdd.getNumPartitions(), rows_estimate // ROWS_PER_FIT_PARTITION + 1))
+    fitted = _classifier(settings, weighted).fit(materialize(encoded.repartition(parts)))
     return PipelineModel(stages=[scaler, assembler, fitted])
 
 

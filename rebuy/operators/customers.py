@@ -59,12 +59,14 @@ def line_day_offsets(clean: DataFrame, **salting) -> DataFrame:
     The rank is a running count over range partitions, so a heavy customer
     is numbered by several tasks.
     """
-    annotated = with_first_date(clean, **salting)
-    ranked = global_positions(annotated, ["InvoiceDate", "line_id"], name="line_rank", keys=[KEY])
-    return ranked.select(
-        "line_id", KEY, "first_date", "elapsed_days",
+    annotated = with_first_date(clean, **salting).select(
+        "line_id", KEY, "InvoiceDate", "first_date", "elapsed_days",
         calendar_days("InvoiceDate", "first_date").alias("calendar_days"),
-        line_revenue().alias("revenue"), "line_rank")
+        line_revenue().alias("revenue"))
+    # Only the output columns pass through the ranking scan.
+    ranked = global_positions(annotated, ["InvoiceDate", "line_id"], name="line_rank", keys=[KEY])
+    return ranked.select("line_id", KEY, "first_date", "elapsed_days", "calendar_days", "revenue",
+                         "line_rank")
 
 
 _LINE_OUT = ["line_id", KEY, "Invoice", "StockCode", "Quantity", "InvoiceDate", "Price",
