@@ -102,9 +102,25 @@ def _encoding_stages(train: DataFrame, inputs: list[str]):
     return scaler, assembler
 
 
-def fit_model(train: DataFrame, settings: TreeSettings, label: str = LABEL,
-              inputs: list[str] | None = None) -> PipelineModel:
-    """Fit a scoring pipeline on feature-table rows ``train``."""
+@dataclass
+class PreparedRows:
+    """Training rows encoded, rebalanced and weighted once, ready for any
+    number of tree fits with the same sampling settings."""
+    scaler: object
+    assembler: VectorAssembler
+    rows: DataFrame
+    weighted: bool
+
+
+def _sampling_key(settings: TreeSettings) -> tuple:
+    return settings.sampler, settings.class_weight, settings.seed
+
+
+def prepare_rows(train: DataFrame, settings: TreeSettings, label: str = LABEL,
+                 inputs: list[str] | None = None) -> PreparedRows:
+    """Fit the scaler on ``train``, encode it, oversample it as ``settings``
+    ask (SMOTE or SMOTE + Tomek) and add the class weight (negatives /
+    positives of these training rows)."""
     inputs = inputs or model_inputs(train)
     rows = train.select(KEY, F.col(label).cast("double").alias("label"), *inputs)
     scaler, assembler = _encoding_stages(rows, inputs)
@@ -118,10 +134,9 @@ def fit_model(train: DataFrame, settings: TreeSettings, label: str = LABEL,
             balanced = resample.smote(as_arrays, seed=settings.seed, strict=False)
         encoded = balanced.select(KEY, F.col("label").cast("double").alias("label"),
                                   array_to_vector("features").alias(VECTOR))
-    weighted = settings.class_weight
     counts = rows.agg(F.count_if(F.col("label") == 0).alias("n"),
                       F.count_if(F.col("label") == 1).alias("p")).first()
-    if weighted:
+    if settings.class_weight:
         ratio = counts["n"] / counts["p"] if counts["p"] else 1.0
         encoded = encoded.withColumn(
             "weight", F.when(F.col("label") == 1, F.lit(float(ratio))).otherwise(F.lit(1.0)))
@@ -130,8 +145,19 @@ def fit_model(train: DataFrame, settings: TreeSettings, label: str = LABEL,
     # from dominating small fits while large fits keep their parallelism.
     rows_estimate = 2 * max(counts["n"], counts["p"])
     parts = max(1, min(encoded.rdd.getNumPartitions(), rows_estimate // ROWS_PER_FIT_PARTITION + 1))
-    fitted = _classifier(settings, weighted).fit(materialize(encoded.repartition(parts)))
-    return PipelineModel(stages=[scaler, assembler, fitted])
+    return PreparedRows(scaler, assembler, materialize(encoded.repartition(parts)), settings.class_weight)
+
+
+def fit_prepared(prepared: PreparedRows, settings: TreeSettings) -> PipelineModel:
+    """Fit the trees of ``settings`` on prepared rows."""
+    fitted = _classifier(settings, prepared.weighted).fit(prepared.rows)
+    return PipelineModel(stages=[prepared.scaler, prepared.assembler, fitted])
+
+
+def fit_model(train: DataFrame, settings: TreeSettings, label: str = LABEL,
+              inputs: list[str] | None = None) -> PipelineModel:
+    """Fit a scoring pipeline on feature-table rows ``train``."""
+    return fit_prepared(prepare_rows(train, settings, label, inputs), settings)
 
 
 def positive_probability(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None,
@@ -166,17 +192,25 @@ def cross_validated_scores(features: DataFrame, candidates: list[TreeSettings],
                            test_size: int = 180, label: str = LABEL,
                            parallelism: int = 8) -> DataFrame:
     """Fit every candidate on every fold's training rows and score that
-    fold's test rows.  Returns scored rows (candidate, fold, key, label,
-    probability), ready for the metric operators."""
+    fold's test rows.  Each fold's rows are scaled and rebalanced once per
+    sampling setting and shared by the candidates that use it.  Returns
+    scored rows (candidate, fold, key, label, probability), ready for the
+    metric operators."""
     rows = materialize(chronological_rows(features))
     splits = fold_splits(rows, folds, test_size)
     inputs = model_inputs(features)
+    keys = sorted({_sampling_key(c) for c in candidates}, key=str)
+    by_key = {k: next(c for c in candidates if _sampling_key(c) == k) for k in keys}
+
+    def prepare(key, fi):
+        return lambda: ((key, fi), prepare_rows(splits[fi][0], by_key[key], label=label, inputs=inputs))
+
+    prepared = dict(_run_parallel([prepare(k, fi) for k in keys for fi in range(folds)], parallelism))
 
     def task(ci: int, fi: int):
         def run():
-            train, test = splits[fi]
-            model = fit_model(train, candidates[ci], label=label, inputs=inputs)
-            scored = positive_probability(model, test, keep=[KEY, label], name="probability")
+            model = fit_prepared(prepared[(_sampling_key(candidates[ci]), fi)], candidates[ci])
+            scored = positive_probability(model, splits[fi][1], keep=[KEY, label], name="probability")
             return scored.select(
                 F.lit(ci).cast("long").alias("trial_id"), F.lit(fi).cast("int").alias("fold"), KEY,
                 F.col(label).cast("long").alias("label"), "probability")
