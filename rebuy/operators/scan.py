@@ -66,16 +66,51 @@ def _local_scan(key_names: list[str], value_names: list[str]):
     return run
 
 
+#: Groups of up to this many rows are summed by a window partitioned by the
+#: key (one task holds at most this many rows); larger groups go through the
+#: range-partitioned scan.
+DEFAULT_WINDOW_ROWS = 1_000_000
+
+
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                    sums: dict[str, Column], num_partitions: int | None = None,
-                   descending: Sequence[bool] | None = None) -> DataFrame:
+                   descending: Sequence[bool] | None = None,
+                   window_rows: int | None = DEFAULT_WINDOW_ROWS) -> DataFrame:
     """Add inclusive running sums within each ``keys`` group in ``order``.
 
     ``keys`` must be non-null; ``keys`` plus ``order`` should identify a row
     so that the order is total.  ``descending`` flags order columns sorted
     from high to low (numeric columns only).  ``sums`` maps an output column
     to a non-null numeric expression.  Output keeps every input column.
+
+    Groups are counted first: those with at most ``window_rows`` rows use a
+    JVM window partitioned by the key, the others the range scan.  At most
+    ``rows / window_rows`` groups can be heavy, so their list is broadcast.
     """
+    keys = list(keys)
+    if not keys or window_rows is None:
+        return _range_totals(df, keys, order, sums, num_partitions, descending)
+    plain = [F.col(c) if isinstance(c, str) else c for c in order]
+    flags = list(descending) if descending is not None else [False] * len(plain)
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_rows"))
+    heavy = sizes.where(F.col("_scan_rows") > window_rows).select(*keys, F.lit(True).alias("_scan_heavy"))
+    tagged = df.join(F.broadcast(heavy), keys, "left")
+    light = tagged.where(F.col("_scan_heavy").isNull()).drop("_scan_heavy")
+    big = tagged.where(F.col("_scan_heavy").isNotNull()).drop("_scan_heavy")
+    frame = (Window.partitionBy(*keys)
+             .orderBy(*[c.desc() if d else c.asc() for c, d in zip(plain, flags)])
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    types = df.select(*[e.alias(n) for n, e in sums.items()]).schema
+    light_out = light.select(*df.columns, *[F.sum(e).over(frame).cast(types[n].dataType).alias(n)
+                                           for n, e in sums.items()])
+    big_out = _range_totals(big, keys, order, sums, num_partitions, descending)
+    return light_out.unionByName(big_out)
+
+
+def _range_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
+                  sums: dict[str, Column], num_partitions: int | None = None,
+                  descending: Sequence[bool] | None = None) -> DataFrame:
+    """Running totals over range partitions with a per-partition carry."""
     spark = df.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     keys = list(keys)
@@ -122,9 +157,10 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
 
 
 def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "position",
-                     keys: Sequence[str] = (), num_partitions: int | None = None) -> DataFrame:
+                     keys: Sequence[str] = (), num_partitions: int | None = None,
+                     window_rows: int | None = DEFAULT_WINDOW_ROWS) -> DataFrame:
     """Zero-based position of each row in ``order`` (within ``keys`` groups
     when given), numbered without gaps across the whole table."""
     ranked = running_totals(df, keys, order, {name: F.lit(1).cast("long")},
-                            num_partitions=num_partitions)
+                            num_partitions=num_partitions, window_rows=window_rows)
     return ranked.withColumn(name, F.col(name) - F.lit(1))

@@ -17,7 +17,7 @@ def test_running_totals_match_window(spark):
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "41")
     try:
         df = _data(spark)
-        got = running_totals(df, ["k"], ["o"], {"cs": F.col("v")}, num_partitions=7)
+        got = running_totals(df, ["k"], ["o"], {"cs": F.col("v")}, num_partitions=7, window_rows=None)
         expected = df.select("*", F.sum("v").over(Window.partitionBy("k").orderBy("o")).alias("cs"))
         assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     finally:
@@ -36,3 +36,11 @@ def test_global_positions_are_gapless(spark):
     pos = global_positions(df, ["o", "k"], num_partitions=6)
     expected = df.select("*", (F.row_number().over(Window.orderBy("o", "k")) - 1).alias("position"))
     assert pos.exceptAll(expected).count() == 0
+
+
+def test_light_and_heavy_groups_take_different_paths_with_equal_results(spark):
+    df = _data(spark)
+    expected = df.select("*", F.sum("v").over(Window.partitionBy("k").orderBy("o")).alias("cs"))
+    # The "heavy" key has 1,000 rows: above the bound it is scanned, the rest use windows.
+    mixed = running_totals(df, ["k"], ["o"], {"cs": F.col("v")}, num_partitions=5, window_rows=500)
+    assert mixed.exceptAll(expected).count() == 0 and expected.exceptAll(mixed).count() == 0
