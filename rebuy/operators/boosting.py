@@ -43,6 +43,9 @@ from rebuy.sources import versions
 KEY = "CustomerID"
 LABEL = "did_repurchase_7d"
 VECTOR = "model_features"
+#: Fold fits run as this many concurrent Spark jobs.  Small fits are bound by
+#: job scheduling, so more jobs than cores still shortens the search.
+DEFAULT_PARALLELISM = 16
 #: Target rows per partition of the rows a boosted-tree fit reads.
 ROWS_PER_FIT_PARTITION = 200_000
 
@@ -190,7 +193,7 @@ def _run_parallel(tasks, parallelism: int):
 
 def cross_validated_scores(features: DataFrame, candidates: list[TreeSettings], folds: int = 5,
                            test_size: int = 180, label: str = LABEL,
-                           parallelism: int = 8) -> DataFrame:
+                           parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
     """Fit every candidate on every fold's training rows and score that
     fold's test rows.  Each fold's rows are scaled and rebalanced once per
     sampling setting and shared by the candidates that use it.  Returns

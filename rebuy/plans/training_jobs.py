@@ -124,7 +124,7 @@ def _refit_and_save(spark, features, settings, threshold, model_path) -> str:
 
 def grid_search(spark: SparkSession, folder: str, candidates: list[TreeSettings] = GRID,
                 folds: int = 5, test_size: int = 180, model_path: str | None = None,
-                parallelism: int = 8) -> DataFrame:
+                parallelism: int = boosting.DEFAULT_PARALLELISM) -> DataFrame:
     """Score each candidate by average precision on the chronological folds,
     rank them, refit the best on all rows and save it (with the best-F1
     threshold of its earlier folds' out-of-fold scores)."""
@@ -137,7 +137,7 @@ def grid_search(spark: SparkSession, folder: str, candidates: list[TreeSettings]
 
 def train_and_evaluate(spark: SparkSession, folder: str, candidates: list[TreeSettings] = GRID,
                        folds: int = 5, test_size: int = 180, model_path: str | None = None,
-                       parallelism: int = 8) -> DataFrame:
+                       parallelism: int = boosting.DEFAULT_PARALLELISM) -> DataFrame:
     """Search the candidates, choose the decision threshold on the earlier
     folds only, judge the winner once on the last fold, refit it on all rows
     and save it.  Returns the report as (metric, value) rows."""
@@ -263,7 +263,7 @@ def _draw(rng, depths, trees, gammas, around=None):
 
 def adaptive_search(spark: SparkSession, folder: str, trials: int = 30, batch: int = 3,
                     folds: int = 5, test_size: int = 180, seed: int = 42,
-                    parallelism: int = 15, depths=ADAPTIVE_DEPTH, trees_range=ADAPTIVE_TREES,
+                    parallelism: int = boosting.DEFAULT_PARALLELISM, depths=ADAPTIVE_DEPTH, trees_range=ADAPTIVE_TREES,
                     gammas=ADAPTIVE_GAMMA) -> DataFrame:
     """Guided search over depth (3-6), trees (200-600) and split penalty
     (0.001-5, log scale) with SMOTE + Tomek, row and column sampling 0.8 and
