@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rebuy.operators.scan import global_positions
+from rebuy.session import materialize
 
 KEY = "CustomerID"
 DEFAULT_FOLDS = 5
@@ -79,9 +80,11 @@ def time_folds(positions: DataFrame, folds: int = DEFAULT_FOLDS,
     """Expanding-window folds: one row per (fold, customer) with role
     ``train`` (all earlier positions) or ``test`` (the fold's block).
 
-    The number of customers is one scalar counted up front; fold membership
-    is then a narrow explode, with no shuffle.
+    The number of customers is one scalar counted up front (the positions
+    are kept, so they are not computed twice); fold membership is then a
+    narrow explode, with no shuffle.
     """
+    positions = materialize(positions)
     n = positions.count()
     starts = fold_bounds(n, folds, test_size)
     first_start = starts[0]
@@ -101,6 +104,7 @@ def time_folds(positions: DataFrame, folds: int = DEFAULT_FOLDS,
 
 def holdout_split(positions: DataFrame, test_size: int = DEFAULT_TEST_SIZE) -> DataFrame:
     """The last fold's split: the latest ``test_size`` customers are held out."""
+    positions = materialize(positions)
     n = positions.count()
     if n <= test_size:
         raise ValueError(f"{n} customers cannot hold out {test_size}")
