@@ -193,14 +193,20 @@ def _run_parallel(tasks, parallelism: int):
 
 def cross_validated_scores(features: DataFrame, candidates: list[TreeSettings], folds: int = 5,
                            test_size: int = 180, label: str = LABEL,
-                           parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+                           parallelism: int = DEFAULT_PARALLELISM,
+                           cache: dict | None = None) -> DataFrame:
     """Fit every candidate on every fold's training rows and score that
     fold's test rows.  Each fold's rows are scaled and rebalanced once per
     sampling setting and shared by the candidates that use it.  Returns
     scored rows (candidate, fold, key, label, probability), ready for the
-    metric operators."""
-    rows = materialize(chronological_rows(features))
-    splits = fold_splits(rows, folds, test_size)
+    metric operators.  ``cache`` (a dict the caller keeps) carries the
+    folds and prepared rows over to later calls on the same features, as a
+    search in rounds makes."""
+    cache = {} if cache is None else cache
+    if ("splits", folds, test_size) not in cache:
+        rows = materialize(chronological_rows(features))
+        cache[("splits", folds, test_size)] = fold_splits(rows, folds, test_size)
+    splits = cache[("splits", folds, test_size)]
     inputs = model_inputs(features)
     keys = sorted({_sampling_key(c) for c in candidates}, key=str)
     by_key = {k: next(c for c in candidates if _sampling_key(c) == k) for k in keys}
@@ -208,7 +214,9 @@ def cross_validated_scores(features: DataFrame, candidates: list[TreeSettings],
     def prepare(key, fi):
         return lambda: ((key, fi), prepare_rows(splits[fi][0], by_key[key], label=label, inputs=inputs))
 
-    prepared = dict(_run_parallel([prepare(k, fi) for k in keys for fi in range(folds)], parallelism))
+    missing = [prepare(k, fi) for k in keys for fi in range(folds) if (k, fi) not in cache]
+    cache.update(dict(_run_parallel(missing, parallelism)))
+    prepared = cache
 
     def task(ci: int, fi: int):
         def run():

@@ -81,9 +81,10 @@ def cross_validate(spark: SparkSession, folder: str, folds: int = 5, test_size:
 
 
 def _search(features: DataFrame, candidates: list[TreeSettings], folds: int, test_size: int,
-            parallelism: int):
+            parallelism: int, cache: dict | None = None):
     scored = materialize(boosting.cross_validated_scores(
-        features, candidates, folds=folds, test_size=test_size, parallelism=parallelism))
+        features, candidates, folds=folds, test_size=test_size, parallelism=parallelism,
+        cache=cache))
     evaluation = metrics.fold_evaluation(metrics.score_ladder(scored))
     board = fold_score_arrays(evaluation, folds=folds).collect()
     by_trial = {r["trial_id"]: r for r in board}
@@ -277,6 +278,8 @@ def adaptive_search(spark: SparkSession, folder: str, trials: int = 30, batch: i
     features = training_features(spark, folder)
     n_train = max(1, features.count() - test_size)
     history: list[tuple[int, int, float, float | None, float | None]] = []
+    # Every round shares the folds and their rebalanced rows.
+    cache: dict = {}
     for round_no in range(max(1, trials // batch)):
         scored_so_far = sorted((h for h in history if h[3] is not None), key=lambda h: -h[3])
         if round_no == 0 or not scored_so_far:
@@ -288,7 +291,7 @@ def adaptive_search(spark: SparkSession, folder: str, trials: int = 30, batch: i
         candidates = [TreeSettings(n_estimators=t, max_depth=d, learning_rate=0.05, subsample=0.8,
                                    colsample=0.8, min_info_gain=g / n_train, sampler="smote_tomek",
                                    class_weight=True) for d, t, g in drawn]
-        _, by_trial, means, _, _ = _search(features, candidates, folds, test_size, parallelism)
+        _, by_trial, means, _, _ = _search(features, candidates, folds, test_size, parallelism, cache)
         for i, (d, t, g) in enumerate(drawn):
             r = by_trial.get(i)
             history.append((d, t, g, means[i], r["std_score"] if r else None))
