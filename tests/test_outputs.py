@@ -6,12 +6,13 @@ from rebuy.plans import evaluation_jobs, line_jobs
 from rebuy.sources import versions
 
 
-def test_metrics_rerun_replaces_rows(spark, sf0001):
-    first = evaluation_jobs.run_metrics(spark, sf0001, table="metrics_rerun_check").count()
-    second = evaluation_jobs.run_metrics(spark, sf0001, table="metrics_rerun_check").count()
+def test_metrics_rerun_replaces_rows(spark, sf0001, tmp_path):
+    table = str(tmp_path / "metrics")
+    first = evaluation_jobs.run_metrics(spark, sf0001, table=table).count()
+    second = evaluation_jobs.run_metrics(spark, sf0001, table=table).count()
     trials = spark.read.parquet(f"{sf0001}/fold_predictions.parquet").select("trial_id").distinct().count()
     assert first == second == 5 * trials
-    assert spark.table("metrics_rerun_check").count() == 2 * first
+    assert spark.read.parquet(table).count() == 2 * first
 
 
 def test_ingest_writes_new_versions(spark, sf0001, tmp_path):
