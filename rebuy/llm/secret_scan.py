@@ -126,6 +126,29 @@ def scan_secrets(documents: DataFrame) -> DataFrame:
         _scan, "doc_id long, spans array<struct<kind:string,start:int,end:int>>, redacted string")
 
 
+def redact_documents(documents: DataFrame) -> DataFrame:
+    """``documents`` with secrets blanked out of ``text``, and ``n_chars``, if
+    there, counted again where that changed the text.  All rows and columns
+    stay."""
+    def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, sizes = [], batch.column("n_chars").to_pylist() if "n_chars" in batch.schema.names else None
+            for i, value in enumerate(batch.column("text")):
+                text = value.as_py()
+                if text and (found := secret_spans(text)):
+                    text = redacted(text, found)
+                    if sizes:
+                        sizes[i] = len(text)
+                texts.append(text)
+            for name, values in (("text", texts), ("n_chars", sizes)):
+                if values is not None:
+                    at = batch.schema.get_field_index(name)
+                    batch = batch.set_column(at, name, pa.array(values, batch.schema.field(at).type))
+            yield batch
+
+    return documents.mapInArrow(redact, documents.schema)
+
+
 def span_digest(spans, kinds: tuple[str, ...] | None = None):
     """Spans as ``kind:start:end``, comma-joined, in their order; with
     ``kinds``, only those."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 #: Bytes of text handled together; a longer text is handled alone.
 SLICE_BYTES = 2_000_000
 #: Distinct words a worker remembers before it starts afresh.
-MEMO_WORDS = 600_000
+MEMO_WORDS = 1_000_000
 
 
 def raw_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
@@ -119,3 +119,24 @@ def list_column(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     """An Arrow column of lists from their joined values."""
     offsets = np.concatenate([[0], np.cumsum(sizes)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))
+
+
+_kept: dict[object, object] = {}
+
+
+def kept_in_worker(key: object, make: Callable[[], object]):
+    """What ``make`` returns, kept in this Python worker until another key is
+    asked for: results by word outlive one task."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
+
+
+#: Lowers A-Z and turns every other ASCII character that is no letter into a space.
+LETTERS = bytes(c + 32 if 65 <= c <= 90 else c if 97 <= c <= 122 or c > 127 else 32 for c in range(256))
+
+
+def letter_words(text: bytes) -> list[bytes]:
+    """Words between ASCII characters that are no letters, with A-Z lowered."""
+    return text.translate(LETTERS).split()
