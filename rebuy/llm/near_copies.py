@@ -2,11 +2,11 @@
 
 Two documents are linked when the Jaccard similarity of their sets of five-word
 shingles is at least 0.75.  Candidates come from a multi-index over b-bit MinHash
-signatures: the signature is cut into chunks of four values, and a chunk is
+signatures: the signature is cut into chunks of five values, and a chunk is
 looked up with each of its values left out in turn.  If two signatures differ in
 at most ``2 * CHUNKS - 1`` values, some chunk has at most one difference, so the
 pair is always found.  At similarity 0.75 a pair is missed with a probability of
-about one in a million, above it less.  Links are confirmed on the full sets.
+less than one in a hundred thousand, above it less.  Links are confirmed on the full sets.
 
 Documents that share a key are not paired with each other.  Each joins the group
 of the smallest document with that key; inside a group only the links needed to
@@ -26,14 +26,15 @@ from pyspark.sql import functions as F
 
 from rebuy.llm import storage
 from rebuy.llm.components import label_links, merge_labels, smallest_connected
-from rebuy.llm.texts import WordRows, raw_texts, text_slices
+from rebuy.llm.texts import WordRows, text_slices
+from rebuy.session import shuffle_partitions
 
 SHINGLE_WORDS = 5
 #: Links need 100 * |A and B| >= MIN_PERCENT * |A or B|.
 MIN_PERCENT = 75
-CHUNKS = 10
-CHUNK_VALUES = 4
-VALUE_BITS = 16
+CHUNKS = 12
+CHUNK_VALUES = 5
+VALUE_BITS = 12
 #: A group's documents and shingles in one block.
 BLOCK_DOCUMENTS = 1500
 BLOCK_SHINGLES = 1_500_000
@@ -103,6 +104,13 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def linked_sets(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Links that connect the same ids as all links between these sets do."""
     n, sizes = len(sets), np.array([len(s) for s in sets])
+    if n == 2:
+        common = 0
+        if 100 * sizes.min() >= MIN_PERCENT * sizes.max():
+            both = np.sort(np.concatenate(sets))
+            common = np.count_nonzero(both[1:] == both[:-1])
+        linked = 100 * common >= MIN_PERCENT * (sizes.sum() - common)
+        return (np.array([ids.max()]), np.array([ids.min()])) if linked else (ids[:0], ids[:0])
     joined, owners = np.concatenate(sets), np.repeat(np.arange(n), sizes)
     order = np.argsort(joined, kind="stable")
     _, start, count = np.unique(joined[order], return_index=True, return_counts=True)
@@ -131,10 +139,32 @@ def linked_sets(ids: np.ndarray, sets: list[np.ndarray]) -> tuple[np.ndarray, np
     return label_links(ids, labels)
 
 
-def _group_links(group: pa.Table) -> pa.Table:
-    ids = group.column("doc_id").to_numpy()
-    a, b = linked_sets(ids, shingle_sets(list(raw_texts(group.column("text")))))
-    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+def _block_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links inside each pair of blocks; rows of one pair follow each other."""
+    held: list[pa.RecordBatch] = []
+
+    def links(rows: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in rows if len(rows) == 1 else [pa.Table.from_batches(rows).combine_chunks().to_batches()[0]] if rows else []:
+            ids, sets = batch.column("doc_id").to_numpy(), [s for _, texts in text_slices(batch) for s in shingle_sets(texts)]
+            pairs = np.stack([batch.column(c).to_numpy() for c in ("head", "low", "high")])
+            starts = np.flatnonzero(np.concatenate([[True], (pairs[:, 1:] != pairs[:, :-1]).any(axis=0)]))
+            found = [linked_sets(ids[i:j], sets[i:j]) for i, j in zip(starts, [*starts[1:], len(ids)])]
+            a, b = (np.concatenate(x) for x in zip(*found))
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    for batch in batches:
+        for part, _ in text_slices(batch):
+            pairs = np.stack([part.column(c).to_numpy() for c in ("head", "low", "high")])
+            last = int(np.flatnonzero((pairs != pairs[:, -1:]).any(axis=0)).max(initial=-1)) + 1
+            new = held and any(held[-1].column(c)[-1].as_py() != x for c, x in zip(("head", "low", "high"), pairs[:, 0].tolist()))
+            if new:
+                yield from links(held)
+                held = []
+            if last:
+                yield from links([*held, part.slice(0, last)])
+                held = []
+            held.append(part.slice(last))
+    yield from links(held)
 
 
 def near_copy_groups(documents: DataFrame) -> DataFrame:
@@ -161,13 +191,16 @@ def near_copy_groups(documents: DataFrame) -> DataFrame:
              .where("head < last").select("key", "head"))
     members = storage.written(keyed.join(heads, "key").select("head", "doc_id", "n_shingles").distinct(), "members")
     blocks = members.groupBy("head").agg(
-        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
+        F.ceil(F.greatest(F.count("*") / BLOCK_DOCUMENTS, F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"),
+        F.count("*").alias("n"), F.min("n_shingles").alias("least"), F.max("n_shingles").alias("most"))
+    # Two sets of too different sizes cannot be similar.
+    blocks = blocks.where((F.col("n") > 2) | (100 * F.col("least") >= MIN_PERCENT * F.col("most"))).select("head", "blocks")
     block = F.pmod(F.xxhash64("doc_id"), F.col("blocks"))
     placed = (members.join(blocks, "head")
-              .select("head", "doc_id", block.alias("own"), F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+              .select("head", "doc_id", block.alias("own"), F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
               .select("head", "doc_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high")))
-    links = (texts.join(placed, "doc_id").groupBy("head", "low", "high")
-             .applyInArrow(_group_links, "a long, b long"))
+    links = (texts.join(placed.hint("merge"), "doc_id").repartition(shuffle_partitions(documents.sparkSession), "head", "low", "high")
+             .sortWithinPartitions("head", "low", "high").mapInArrow(_block_links, "a long, b long"))
 
     found = smallest_connected(copies.unionByName(links))
     component = F.coalesce("component", "doc_id")
