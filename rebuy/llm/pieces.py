@@ -94,9 +94,11 @@ class PieceModel:
         return found
 
     def encode_words(self, words: list[bytes]) -> list[list[int]]:
-        """Ids of each word; ``words`` are sorted."""
-        found, before, starts = [], "", [0]
-        for word in map(bytes.decode, words):
+        """Ids of each word."""
+        order = sorted(range(len(words)), key=words.__getitem__)
+        found, before, starts = [[]] * len(words), "", [0]
+        for place in order:
+            word = words[place].decode()
             shared = 0
             for a, b in zip(before, word):
                 if a != b:
@@ -115,7 +117,7 @@ class PieceModel:
                 piece = word[starts[end]:end]
                 parts.append([self.ids[piece]] if piece in self.ids else [self.byte_ids[b] for b in piece.encode()])
                 end = starts[end]
-            found.append([i for part in reversed(parts) for i in part])
+            found[place] = [i for part in reversed(parts) for i in part]
             before = word
         return found
 

@@ -58,6 +58,18 @@ class Growing:
         self.n = need
 
 
+class _Places(dict):
+    """Numbers words as they are looked up; ``new`` holds those not seen before."""
+
+    def __init__(self):
+        self.new: list[bytes] = []
+
+    def __missing__(self, word: bytes) -> int:
+        self.new.append(word)
+        place = self[word] = len(self)
+        return place
+
+
 class WordRows:
     """One row of numbers for each distinct word, made in bulk by ``make``."""
 
@@ -66,22 +78,22 @@ class WordRows:
         self.reset()
 
     def reset(self) -> None:
-        self.places: dict[bytes, int] = {}
-        self.rows = Growing(self.dtype, self.width)
-
-    def learn(self, words: set[bytes]) -> None:
-        new = sorted(words - self.places.keys())
-        if new:
-            self.rows.extend(self.make(new))
-            self.places.update(zip(new, range(len(self.places), len(self.places) + len(new))))
+        self.places, self.rows = _Places(), Growing(self.dtype, self.width)
 
     def of(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         """For each list of words the places of their rows."""
         if len(self.places) > MEMO_WORDS:
             self.reset()
-        self.learn(set().union(*texts))
         get = self.places.__getitem__
-        return [np.fromiter(map(get, words), np.int32, len(words)) for words in texts]
+        found = [np.fromiter(map(get, words), np.int32, len(words)) for words in texts]
+        if self.places.new:
+            try:
+                self.rows.extend(self.make(self.places.new))
+            except BaseException:
+                self.reset()  # the places have no rows
+                raise
+            self.places.new = []
+        return found
 
 
 class WordLists:
@@ -93,7 +105,7 @@ class WordLists:
         self.lists = make
 
     def _make(self, words: list[bytes]) -> np.ndarray:
-        if not self.ends.places:
+        if not self.ends.rows.n:
             self.values = Growing(np.int32)
         lists = self.lists(words)
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))

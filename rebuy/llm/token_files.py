@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebuy.llm import storage
-from rebuy.llm.texts import WordLists, list_column, text_slices
+from rebuy.llm.texts import MEMO_WORDS, WordLists, list_column, text_slices
 from rebuy.session import shuffle_partitions
 
 FILE_SCHEMA = "doc_id long, part int, before long, n_tokens long, ids array<int>"
@@ -35,6 +35,10 @@ FILE_OPTIONS = {
 }
 
 
+#: ASCII characters that are neither letters, digits nor spaces.
+_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+
+
 @lru_cache(maxsize=2)
 def _word_ids(tokenizer_file: str) -> WordLists:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
@@ -42,9 +46,21 @@ def _word_ids(tokenizer_file: str) -> WordLists:
 
     tokenizer = Tokenizer.from_file(tokenizer_file)
 
+    ids: dict[bytes, list[int]] = {}
+
     def encode(words: list[bytes]) -> list[list[int]]:
-        found = tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)
-        return [x.ids for x in found]
+        # Case does not matter, and a letter and a mark after it are never in one
+        # token, so a word is encoded once for all the marks that follow it.  Words
+        # that may hold a special token stay as they are.
+        words = [w if b"<|" in w else w.lower() for w in words]
+        cores = [w if b"<|" in w else w.rstrip(_MARKS) for w in words]
+        cores = [c if c[-1:].isalpha() else w for c, w in zip(cores, words)]
+        if len(ids) > MEMO_WORDS // 2:
+            ids.clear()
+        parts = list({p for c, w in zip(cores, words) for p in (c, w[len(c):])} - ids.keys())
+        found = tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
+        ids.update(zip(parts, [x.ids for x in found]))
+        return [ids[c] + ids[w[len(c):]] for c, w in zip(cores, words)]
 
     return WordLists(encode)
 
