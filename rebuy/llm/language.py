@@ -183,7 +183,7 @@ def fit_language_model(labelled: DataFrame, vocabulary_file: str) -> LanguageMod
     rows = (labelled_sample(known, "lang", "doc_id", FIT_TEXTS).select("lang", "text")
             .groupBy("lang").applyInPandas(fit, "lang string, chances array<float>").orderBy("lang").collect())
     if not rows:
-        return LanguageModel([], np.zeros((0, 0)), vocabulary_file)
+        return LanguageModel([], np.zeros((vocabulary(vocabulary_file).size + 1, 0)), vocabulary_file)
     chances = np.array([r.chances for r in rows], float).T
     return LanguageModel([r.lang for r in rows], np.concatenate([chances, np.zeros((1, len(rows)))]), vocabulary_file)
 
