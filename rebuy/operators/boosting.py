@@ -63,7 +63,7 @@ class TreeSettings:
     subsample: float = 1.0
     colsample: float = 1.0
     min_info_gain: float = 0.0
-    max_bins: int = 64
+    max_bins: int = 256
     seed: int = 42
     sampler: str | None = None          # None, "smote" or "smote_tomek"
     class_weight: bool = False
@@ -132,9 +132,9 @@ def prepare_rows(train: DataFrame, settings: TreeSettings, label: str = LABEL,
         as_arrays = materialize(encoded.select(KEY, F.col("label").cast("long").alias("label"),
                                                vector_to_array(VECTOR).alias("features")))
         if settings.sampler == "smote_tomek":
-            balanced = resample.smote_tomek(as_arrays, seed=settings.seed, strict=False)
+            balanced = resample.smote_tomek(as_arrays, seed=settings.seed)
         else:
-            balanced = resample.smote(as_arrays, seed=settings.seed, strict=False)
+            balanced = resample.smote(as_arrays, seed=settings.seed)
         encoded = balanced.select(KEY, F.col("label").cast("double").alias("label"),
                                   array_to_vector("features").alias(VECTOR))
     counts = rows.agg(F.count_if(F.col("label") == 0).alias("n"),

@@ -294,8 +294,10 @@ def customer_features(clean: DataFrame, horizon: int = DEFAULT_HORIZON,
 def add_country_flags(features: DataFrame, countries: Sequence[str],
                       column: str = "first_country") -> DataFrame:
     """Replace the country text with one boolean per vocabulary entry; a null
-    country gives all false."""
-    flags = [F.coalesce(F.col(column) == F.lit(c), F.lit(False)).alias(country_column(c))
+    country gives all false.  Entries may be written as in flag names, with
+    ``_`` for a space."""
+    known = F.replace(F.col(column), F.lit(" "), F.lit("_"))
+    flags = [F.coalesce(known == F.lit(c.replace(" ", "_")), F.lit(False)).alias(country_column(c))
              for c in countries]
     cols = []
     for name in features.columns:

@@ -121,11 +121,13 @@ def best_f1_threshold(ladder: DataFrame, groups: Sequence[str] = GROUPS) -> Data
 
 
 def fold_evaluation(ladder: DataFrame, groups: Sequence[str] = GROUPS) -> DataFrame:
-    """All ranking metrics for every group."""
+    """All ranking metrics for every group; null where it lacks a class."""
     summary = ranking_summary(ladder, groups)
-    return summary.select(*groups, "rows", "positives", "average_precision", "roc_auc",
-                          F.col("best.threshold").cast("double").alias("best_threshold"),
-                          F.col("best.f1").alias("best_f1"))
+    both = (F.col("positives") > 0) & (F.col("positives") < F.col("rows"))
+    return summary.select(*groups, "rows", "positives",
+                          F.when(both, F.col("average_precision")).alias("average_precision"), "roc_auc",
+                          F.when(both, F.col("best.threshold").cast("double")).alias("best_threshold"),
+                          F.when(both, F.col("best.f1")).alias("best_f1"))
 
 
 def recall_at_precision(ladder: DataFrame, min_precision: float = 0.6,

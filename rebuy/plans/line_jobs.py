@@ -16,8 +16,6 @@ from rebuy.operators import ordering, profile
 from rebuy.sources.files import write_csv, write_table
 from rebuy.sources.tables import PROFILED_TABLES, read_invoice_lines, table_path
 
-SHEETS = ("Year 2009-2010", "Year 2010-2011")
-
 
 def _clean(spark: SparkSession, folder: str) -> DataFrame:
     return clean_ops.clean_transactions(read_invoice_lines(spark, folder))
@@ -161,10 +159,10 @@ def preview(spark: SparkSession, folder: str, n: int = 5) -> DataFrame:
     return ordering.preview(read_invoice_lines(spark, folder), n=n)
 
 
-def union_periods(spark: SparkSession, folder: str, sheets=SHEETS) -> DataFrame:
-    """The chosen sheets stacked by column name, duplicates kept."""
+def union_periods(spark: SparkSession, folder: str, sheets=None) -> DataFrame:
+    """The lines of the named sheets, or of all, stacked with every duplicate."""
     lines = read_invoice_lines(spark, folder)
-    return profile.union_periods(profile.split_sheets(lines, sheets))
+    return profile.union_periods(profile.split_sheets(lines, sheets)) if sheets else lines
 
 
 def repeated_line_report(spark: SparkSession, folder: str) -> DataFrame:

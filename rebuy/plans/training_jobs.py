@@ -2,8 +2,8 @@
 
 Models are saved under ``<warehouse>/rebuy_models/repurchase`` unless a
 path is given, so every executor and later job sees the same copy.  Scoring
-jobs load that model; if none has been saved yet they first run
-``train_and_evaluate`` with its defaults.
+jobs load that model; if none has been saved yet they first fit one without a
+search (``fit_first_model``).
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from rebuy.operators import boosting, metrics
 from rebuy.operators.boosting import BASELINE, GRID, KEY, LABEL, TreeSettings
 from rebuy.operators.customers import feature_table
+from rebuy.operators.encode import country_columns
 from rebuy.operators.trials import fold_score_arrays
 from rebuy.plans.line_jobs import _clean
 from rebuy.session import materialize
@@ -39,8 +40,10 @@ def default_output_path(spark: SparkSession, name: str) -> str:
 
 def training_features(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
     """The feature table the models learn from, kept for the many fits that
-    read it."""
-    return materialize(feature_table(_clean(spark, folder), horizon=horizon))
+    read it.  Its country flags are those of the rows to be scored."""
+    flags = country_columns(read_new_customers(spark, folder))
+    countries = [c.removeprefix("country_") for c in flags]
+    return materialize(feature_table(_clean(spark, folder), horizon=horizon, countries=countries))
 
 
 def _fit_summary(features: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -112,7 +115,9 @@ def _threshold_from_earlier_folds(scored: DataFrame, trial: int, last_fold: int)
     earlier = scored.where((F.col("trial_id") == trial) & (F.col("fold") < last_fold))
     best = metrics.best_f1_threshold(metrics.score_ladder(earlier, groups=["trial_id"]),
                                      groups=["trial_id"]).first()
-    return float(best["threshold"]) if best is not None else 0.5
+    if best is None:
+        raise ValueError("the folds before the last have no positive rows to choose a threshold from")
+    return float(best["threshold"])
 
 
 def _refit_and_save(spark, features, settings, threshold, model_path) -> str:
@@ -164,10 +169,25 @@ def train_and_evaluate(spark: SparkSession, folder: str, candidates: list[TreeSe
     return out.withColumn("model_path", F.lit(path))
 
 
+def fit_first_model(spark: SparkSession, folder: str, model_path: str, settings: TreeSettings = GRID[0],
+                    test_size: int = 180) -> None:
+    """Save a model without a search: fitted on all but the latest customers,
+    whose scores give the threshold."""
+    features = training_features(spark, folder)
+    inputs = boosting.model_inputs(features)
+    (train, latest), = boosting.fold_splits(materialize(boosting.chronological_rows(features)), 1, test_size)
+    model = boosting.fit_model(train, settings, inputs=inputs)
+    scored = materialize(boosting.positive_probability(model, latest, keep=[KEY, LABEL], name="probability").select(
+        F.lit(0).cast("long").alias("trial_id"), F.lit(0).alias("fold"), KEY,
+        F.col(LABEL).cast("long").alias("label"), "probability"))
+    threshold = _threshold_from_earlier_folds(scored, 0, 1)
+    boosting.save_model(spark, model, model_path, boosting.signature(features, inputs), threshold, settings)
+
+
 def _model(spark: SparkSession, folder: str, model_path: str | None) -> boosting.SavedModel:
     path = model_path or default_model_path(spark)
     if not boosting.model_exists(spark, path):
-        train_and_evaluate(spark, folder, model_path=path)
+        fit_first_model(spark, folder, path)
     return boosting.load_model(spark, path)
 
 

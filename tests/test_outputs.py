@@ -12,7 +12,7 @@ def test_metrics_rerun_replaces_rows(spark, sf0001, tmp_path):
     second = evaluation_jobs.run_metrics(spark, sf0001, table=table).count()
     trials = spark.read.parquet(f"{sf0001}/fold_predictions.parquet").select("trial_id").distinct().count()
     assert first == second == 5 * trials
-    assert spark.read.parquet(table).count() == 2 * first
+    assert versions.read_latest_parquet(spark, table).count() == first
 
 
 def test_ingest_writes_new_versions(spark, sf0001, tmp_path):
