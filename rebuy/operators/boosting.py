@@ -1,22 +1,20 @@
-"""Boosted-tree scoring models on MLlib, their folds and their search.
+"""Boosted-tree scoring models, their folds and their search.
 
-A scoring model is a ``PipelineModel`` of three stages:
-
-1. a ``SQLTransformer`` that standardises the seven numeric inputs with the
-   training rows' mean and population deviation (nulls become the mean);
-2. a ``VectorAssembler`` of the scaled numbers and the country flags;
-3. a ``GBTClassificationModel``.
+A scoring model encodes its inputs with a saved pipeline (a ``SQLTransformer``
+that standardises the seven numbers with the training rows' mean and population
+deviation, nulls becoming the mean, and a ``VectorAssembler`` that appends the
+country flags) and sums boosted trees over them (``trees``).
 
 Rebalancing happens only while fitting: the training rows are encoded,
 oversampled (SMOTE or SMOTE + Tomek) as Spark jobs, and weighted by
-negatives / positives of the *training* rows; the saved pipeline never
-resamples.  The model is saved with its input signature (column names and
-types) and its decision threshold, and scoring checks the signature first.
+negatives / positives of the *training* rows; a saved model never resamples.
+It is saved with its input signature (column names and types) and its decision
+threshold, and scoring checks the signature first.
 
 Cross-validation folds are chronological (``ordering.time_folds``): each
 fold trains on all earlier customers only, so nothing fitted for a fold sees
-its test rows.  Fold fits are independent Spark jobs and run concurrently
-from a small thread pool, as ``CrossValidator`` does with ``parallelism``.
+its test rows.  Folds are prepared by concurrent Spark jobs; then one job
+fits all candidates on all folds, and one scores all test rows.
 """
 
 from __future__ import annotations
@@ -24,16 +22,17 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, replace
+from functools import reduce
 
+import pyarrow as pa
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rebuy.operators import encode, resample
+from rebuy.operators import encode, resample, trees
 from rebuy.operators.customers import NUMERIC_FEATURES
 from rebuy.operators.encode import country_columns
 from rebuy.operators.ordering import chronological_position, fold_bounds
@@ -43,26 +42,24 @@ from rebuy.sources import versions
 KEY = "CustomerID"
 LABEL = "did_repurchase_7d"
 VECTOR = "model_features"
-#: Fold fits run as this many concurrent Spark jobs.  Small fits are bound by
-#: job scheduling, so more jobs than cores still shortens the search.
+#: Folds are prepared by this many concurrent Spark jobs.
 DEFAULT_PARALLELISM = 16
-#: Target rows per partition of the rows a boosted-tree fit reads.
-ROWS_PER_FIT_PARTITION = 200_000
+#: A fit learns from at most about this many labelled rows, drawn by a hash of
+#: the customer: one task holds them, also after oversampling.
+MAX_LABELLED_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class TreeSettings:
-    """Boosting settings.  ``n_estimators`` maps to ``maxIter``,
-    ``learning_rate`` to ``stepSize``, ``subsample`` to
-    ``subsamplingRate``, ``colsample`` to the share of features tried per
-    node, and ``min_info_gain`` to ``minInfoGain`` (a per-weight gain, so a
-    split penalty on a total-gain scale must be divided by the row weight)."""
+    """Boosting settings.  ``subsample`` and ``colsample`` are the shares of
+    rows and features drawn for each tree; a split must lower the loss (twice
+    the second-order estimate) by more than ``min_split_gain``."""
     n_estimators: int = 100
     max_depth: int = 3
     learning_rate: float = 0.1
     subsample: float = 1.0
     colsample: float = 1.0
-    min_info_gain: float = 0.0
+    min_split_gain: float = 0.0
     max_bins: int = 256
     seed: int = 42
     sampler: str | None = None          # None, "smote" or "smote_tomek"
@@ -84,91 +81,74 @@ def model_inputs(features: DataFrame) -> list[str]:
     return list(NUMERIC_FEATURES) + country_columns(features)
 
 
-def _classifier(settings: TreeSettings, weighted: bool) -> GBTClassifier:
-    strategy = "all" if settings.colsample >= 1.0 else str(settings.colsample)
-    gbt = GBTClassifier(
-        featuresCol=VECTOR, labelCol="label", maxIter=settings.n_estimators,
-        maxDepth=settings.max_depth, stepSize=settings.learning_rate,
-        subsamplingRate=settings.subsample, featureSubsetStrategy=strategy,
-        minInfoGain=settings.min_info_gain, maxBins=settings.max_bins, seed=settings.seed)
-    if weighted:
-        gbt = gbt.setWeightCol("weight")
-    return gbt
-
-
-def _encoding_stages(train: DataFrame, inputs: list[str]):
+def _fit_encoder(train: DataFrame, inputs: list[str]) -> PipelineModel:
     moments = encode.fit_moments(train, NUMERIC_FEATURES)
-    scaler = encode.scaler(moments, keep_nulls=False)
     assembler = VectorAssembler(
         inputCols=[c + "_scaled" for c in NUMERIC_FEATURES] + inputs[len(NUMERIC_FEATURES):],
         outputCol=VECTOR, handleInvalid="keep")
-    return scaler, assembler
+    return PipelineModel(stages=[encode.scaler(moments, keep_nulls=False), assembler])
+
+
+@dataclass
+class ScoringModel:
+    """An encoder of the inputs and the trees over what it returns."""
+    encoder: PipelineModel
+    forest: trees.Forest
 
 
 @dataclass
 class PreparedRows:
-    """Training rows encoded, rebalanced and weighted once, ready for any
-    number of tree fits with the same sampling settings."""
-    scaler: object
-    assembler: VectorAssembler
+    """Training rows encoded, rebalanced and weighted once (``label``,
+    ``features``, ``weight``), for any number of fits with the same sampling."""
+    encoder: PipelineModel
     rows: DataFrame
-    weighted: bool
 
 
 def _sampling_key(settings: TreeSettings) -> tuple:
     return settings.sampler, settings.class_weight, settings.seed
 
 
+def encoded(encoder: PipelineModel, rows: DataFrame, keep: list[str | Column]) -> DataFrame:
+    """``keep`` and the encoded inputs as ``features``."""
+    return encoder.transform(rows).select(*keep, vector_to_array(VECTOR).alias("features"))
+
+
 def prepare_rows(train: DataFrame, settings: TreeSettings, label: str = LABEL,
-                 inputs: list[str] | None = None) -> PreparedRows:
+                 inputs: list[str] | None = None, max_rows: int = MAX_LABELLED_ROWS) -> PreparedRows:
     """Fit the scaler on ``train``, encode it, oversample it as ``settings``
     ask (SMOTE or SMOTE + Tomek) and add the class weight (negatives /
-    positives of these training rows)."""
+    positives of these training rows).  Of more than ``max_rows`` rows a share
+    is drawn by customer, so that about ``max_rows`` stay."""
     inputs = inputs or model_inputs(train)
-    rows = train.select(KEY, F.col(label).cast("double").alias("label"), *inputs)
-    scaler, assembler = _encoding_stages(rows, inputs)
-    encoded = assembler.transform(scaler.transform(rows)).select(KEY, "label", VECTOR)
-    if settings.sampler:
-        as_arrays = materialize(encoded.select(KEY, F.col("label").cast("long").alias("label"),
-                                               vector_to_array(VECTOR).alias("features")))
-        if settings.sampler == "smote_tomek":
-            balanced = resample.smote_tomek(as_arrays, seed=settings.seed)
-        else:
-            balanced = resample.smote(as_arrays, seed=settings.seed)
-        encoded = balanced.select(KEY, F.col("label").cast("double").alias("label"),
-                                  array_to_vector("features").alias(VECTOR))
+    rows = train.select(KEY, F.col(label).cast("long").alias("label"), *inputs)
     counts = rows.agg(F.count_if(F.col("label") == 0).alias("n"),
                       F.count_if(F.col("label") == 1).alias("p")).first()
-    if settings.class_weight:
-        ratio = counts["n"] / counts["p"] if counts["p"] else 1.0
-        encoded = encoded.withColumn(
-            "weight", F.when(F.col("label") == 1, F.lit(float(ratio))).otherwise(F.lit(1.0)))
-    # Every tree runs several passes over the rows; partitions sized to the
-    # data (about ROWS_PER_FIT_PARTITION rows each) keep per-task overhead
-    # from dominating small fits while large fits keep their parallelism.
-    rows_estimate = 2 * max(counts["n"], counts["p"])
-    parts = max(1, min(encoded.rdd.getNumPartitions(), rows_estimate // ROWS_PER_FIT_PARTITION + 1))
-    return PreparedRows(scaler, assembler, materialize(encoded.repartition(parts)), settings.class_weight)
-
-
-def fit_prepared(prepared: PreparedRows, settings: TreeSettings) -> PipelineModel:
-    """Fit the trees of ``settings`` on prepared rows."""
-    fitted = _classifier(settings, prepared.weighted).fit(prepared.rows)
-    return PipelineModel(stages=[prepared.scaler, prepared.assembler, fitted])
+    share = min(1.0, max_rows / max(1, counts["n"] + counts["p"]))
+    drawn = rows.where(F.pmod(F.xxhash64(F.lit(settings.seed), KEY), F.lit(1 << 32)) < int(share * (1 << 32)))
+    encoder = _fit_encoder(drawn, inputs)
+    ready = encoded(encoder, drawn, [KEY, "label"])
+    if settings.sampler:
+        balance = resample.smote_tomek if settings.sampler == "smote_tomek" else resample.smote
+        ready = balance(materialize(ready), seed=settings.seed)
+    ratio = counts["n"] / counts["p"] if settings.class_weight and counts["p"] else 1.0
+    weight = F.when(F.col("label") == 1, F.lit(float(ratio))).otherwise(F.lit(1.0))
+    return PreparedRows(encoder, materialize(ready.select("label", "features", weight.alias("weight"))))
 
 
 def fit_model(train: DataFrame, settings: TreeSettings, label: str = LABEL,
-              inputs: list[str] | None = None) -> PipelineModel:
-    """Fit a scoring pipeline on feature-table rows ``train``."""
-    return fit_prepared(prepare_rows(train, settings, label, inputs), settings)
+              inputs: list[str] | None = None) -> ScoringModel:
+    """Fit a scoring model on feature-table rows ``train``."""
+    prepared = prepare_rows(train, settings, label, inputs)
+    forest, = trees.fit_forests(prepared.rows.withColumn("rows_id", F.lit(0)), [(0, settings)])
+    return ScoringModel(prepared.encoder, forest)
 
 
-def positive_probability(model: PipelineModel, rows: DataFrame, keep: list[str] | None = None,
+def positive_probability(model: ScoringModel, rows: DataFrame, keep: list[str] | None = None,
                          name: str = "prediction") -> DataFrame:
     """Score rows: the model's probability of class 1 per row."""
     keep = keep or [KEY]
-    scored = model.transform(rows)
-    return scored.select(*keep, vector_to_array("probability")[1].alias(name))
+    return encoded(model.encoder, rows, keep).select(
+        *keep, trees.probability(model.forest, F.col("features")).alias(name))
 
 
 # --- folds and search ---------------------------------------------------------
@@ -216,23 +196,30 @@ def cross_validated_scores(features: DataFrame, candidates: list[TreeSettings],
 
     missing = [prepare(k, fi) for k in keys for fi in range(folds) if (k, fi) not in cache]
     cache.update(dict(_run_parallel(missing, parallelism)))
-    prepared = cache
-
-    def task(ci: int, fi: int):
-        def run():
-            model = fit_prepared(prepared[(_sampling_key(candidates[ci]), fi)], candidates[ci])
-            scored = positive_probability(model, splits[fi][1], keep=[KEY, label], name="probability")
-            return scored.select(
-                F.lit(ci).cast("long").alias("trial_id"), F.lit(fi).cast("int").alias("fold"), KEY,
-                F.col(label).cast("long").alias("label"), "probability")
-        return run
 
-    parts = _run_parallel([task(ci, fi) for ci in range(len(candidates)) for fi in range(folds)],
-                          parallelism)
-    scored = parts[0]
-    for part in parts[1:]:
-        scored = scored.unionByName(part)
-    return scored
+    # Candidates that differ only in their number of trees share the longest fit.
+    longest: dict[TreeSettings, int] = {}
+    for c in candidates:
+        kind = replace(c, n_estimators=0)
+        longest[kind] = max(longest.get(kind, 0), c.n_estimators)
+    sets = [(k, fi) for k in keys for fi in range(folds)]
+    train = reduce(DataFrame.unionByName, [
+        cache[s].rows.withColumn("rows_id", F.lit(i)) for i, s in enumerate(sets)])
+    fits = [(kind, fi) for kind in longest for fi in range(folds)]
+    forests = dict(zip(fits, trees.fit_forests(train, [
+        (sets.index((_sampling_key(kind), fi)), replace(kind, n_estimators=longest[kind])) for kind, fi in fits])))
+
+    def scored(fi: int, key: tuple) -> DataFrame:
+        """One fold's test rows, scored by the candidates with one sampling."""
+        rows = encoded(cache[(key, fi)].encoder, splits[fi][1], [KEY, F.col(label).cast("long").alias("label")])
+        probabilities = [
+            F.struct(F.lit(ci).cast("long").alias("trial_id"), trees.probability(
+                forests[(replace(c, n_estimators=0), fi)].first(c.n_estimators), F.col("features")).alias("probability"))
+            for ci, c in enumerate(candidates) if _sampling_key(c) == key]
+        return (rows.select(KEY, "label", F.explode(F.array(*probabilities)).alias("s"))
+                .select("s.trial_id", F.lit(fi).cast("int").alias("fold"), KEY, "label", "s.probability"))
+
+    return reduce(DataFrame.unionByName, [scored(fi, key) for key in keys for fi in range(folds)])
 
 
 def fold_sizes(features: DataFrame, folds: int = 5, test_size: int = 180) -> DataFrame:
@@ -252,14 +239,16 @@ def signature(features: DataFrame, inputs: list[str]) -> list[dict]:
     return [{"name": c, "type": types.get(c, "double")} for c in inputs]
 
 
-def save_model(spark: SparkSession, model: PipelineModel, path: str, inputs: list[dict],
+def save_model(spark: SparkSession, model: ScoringModel, path: str, inputs: list[dict],
                threshold: float, settings: TreeSettings) -> str:
-    """Save the pipeline as a new version under ``path`` and, beside it, its
+    """Save encoder and trees as a new version under ``path`` and, beside them, the
     signature, threshold and settings (one JSON row written by Spark, so any
     shared file system works).  The metadata is written last, so a version
     is complete once it exists; loading takes the newest complete version."""
     location = versions.new_version_path(path)
-    model.write().save(f"{location}/pipeline")
+    model.encoder.write().save(f"{location}/encoder")
+    spark.createDataFrame(pa.Table.from_pandas(model.forest.nodes, preserve_index=False)).write.parquet(
+        f"{location}/trees")
     meta = json.dumps({"inputs": inputs, "threshold": threshold, "settings": asdict(settings)})
     spark.createDataFrame([(meta,)], "meta string").coalesce(1).write.text(f"{location}/metadata")
     return location
@@ -267,7 +256,7 @@ def save_model(spark: SparkSession, model: PipelineModel, path: str, inputs: lis
 
 @dataclass
 class SavedModel:
-    pipeline: PipelineModel
+    model: ScoringModel
     inputs: list[dict]
     threshold: float
     settings: TreeSettings
@@ -285,7 +274,7 @@ class SavedModel:
         self.check_inputs(rows)
         typed = rows.select(*[F.col(c["name"]).cast(c["type"]).alias(c["name"]) for c in self.inputs],
                                *[c for c in (keep or [KEY]) if c not in {i["name"] for i in self.inputs}])
-        return positive_probability(self.pipeline, typed, keep=keep)
+        return positive_probability(self.model, typed, keep=keep)
 
 
 _MODEL_MARKER = "metadata/_SUCCESS"
@@ -296,9 +285,10 @@ def load_model(spark: SparkSession, path: str) -> SavedModel:
     location = versions.latest_version(spark, path, marker=_MODEL_MARKER)
     if location is None:
         raise FileNotFoundError(f"no saved model under {path}")
-    pipeline = PipelineModel.load(f"{location}/pipeline")
+    model = ScoringModel(PipelineModel.load(f"{location}/encoder"),
+                         trees.Forest(spark.read.parquet(f"{location}/trees").toArrow().to_pandas()))
     meta = json.loads(spark.read.text(f"{location}/metadata").first()[0])
-    return SavedModel(pipeline, meta["inputs"], float(meta["threshold"]),
+    return SavedModel(model, meta["inputs"], float(meta["threshold"]),
                       replace(TreeSettings(), **meta["settings"]), location)
 
 

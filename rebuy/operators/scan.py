@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rebuy.session import shuffle_partitions
+from rebuy.session import materialize, shuffle_partitions
 
 _PID = "_scan_pid"
 _LOCAL = "_scan_local_"
@@ -93,16 +93,20 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
     plain = [F.col(c) if isinstance(c, str) else c for c in order]
     flags = list(descending) if descending is not None else [False] * len(plain)
     sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_rows"))
-    heavy = sizes.where(F.col("_scan_rows") > window_rows).select(*keys, F.lit(True).alias("_scan_heavy"))
-    tagged = df.join(F.broadcast(heavy), keys, "left")
+    heavy = materialize(sizes.where(F.col("_scan_rows") > window_rows)
+                        .select(*keys, F.lit(True).alias("_scan_heavy")))
+    any_heavy = not heavy.isEmpty()
+    tagged = df.join(F.broadcast(heavy), keys, "left") if any_heavy else df.withColumn("_scan_heavy", F.lit(None))
     light = tagged.where(F.col("_scan_heavy").isNull()).drop("_scan_heavy")
-    big = tagged.where(F.col("_scan_heavy").isNotNull()).drop("_scan_heavy")
     frame = (Window.partitionBy(*keys)
              .orderBy(*[c.desc() if d else c.asc() for c, d in zip(plain, flags)])
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     types = df.select(*[e.alias(n) for n, e in sums.items()]).schema
     light_out = light.select(*df.columns, *[F.sum(e).over(frame).cast(types[n].dataType).alias(n)
                                            for n, e in sums.items()])
+    if not any_heavy:
+        return light_out
+    big = tagged.where(F.col("_scan_heavy").isNotNull()).drop("_scan_heavy")
     big_out = _range_totals(big, keys, order, sums, num_partitions, descending)
     return light_out.unionByName(big_out)
 
@@ -130,7 +134,9 @@ def _range_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | s
     out_schema = T.StructType(
         list(ranged.schema.fields)
         + [T.StructField(_LOCAL + v, ranged.schema[v].dataType, False) for v in value_names])
-    scanned = ranged.mapInPandas(_local_scan(keys, value_names), out_schema)
+    # Both uses below must see the same rows in the same partitions, and a second
+    # sampling of the ranges may cut them elsewhere: keep one copy.
+    scanned = materialize(ranged.mapInPandas(_local_scan(keys, value_names), out_schema))
 
     # One row per non-empty partition: its last key and that key's local total.
     last = scanned.groupBy(_PID).agg(F.max_by(

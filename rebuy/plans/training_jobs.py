@@ -239,8 +239,6 @@ def explain_model(spark: SparkSession, folder: str, n: int = 200, seed: int = 0,
     log-odds to the inputs with exact TreeSHAP and summarise the
     attributions per feature."""
     from rebuy.operators import explain, ordering
-    from rebuy.operators.boosting import VECTOR
-    from pyspark.ml.functions import vector_to_array
 
     path = model_path or default_model_path(spark)
     model = _model(spark, folder, path)
@@ -248,12 +246,10 @@ def explain_model(spark: SparkSession, folder: str, n: int = 200, seed: int = 0,
         c["name"][len("country_"):] for c in model.inputs if c["name"].startswith("country_")])
     sample = ordering.sample_ordered(features.select(KEY, "first_date"), n=n, seed=seed)
     rows = features.join(F.broadcast(sample.select(KEY)), KEY)
-    scaler, assembler = model.pipeline.stages[0], model.pipeline.stages[1]
-    encoded = assembler.transform(scaler.transform(rows)).select(KEY, vector_to_array(VECTOR).alias("v"))
+    encoded = boosting.encoded(model.model.encoder, rows, [KEY])
     names = [c["name"] for c in model.inputs]
-    keyed = encoded.select(KEY, F.map_from_arrays(F.array(*[F.lit(c) for c in names]), "v").alias("values"))
-    nodes = explain.mllib_tree_nodes(spark, f"{model.location}/pipeline", names)
-    shap = explain.shap_values(keyed, nodes, names)
+    keyed = encoded.select(KEY, F.map_from_arrays(F.array(*[F.lit(c) for c in names]), "features").alias("values"))
+    shap = explain.shap_values(keyed, model.model.forest.named(names), names)
     values = keyed.select(KEY, F.explode("values").alias("feature", "feature_value"))
     attributions = shap.join(values, [KEY, "feature"]).select(
         F.lit(0).cast("long").alias("trial_id"), KEY, "feature", "feature_value", "attribution")
@@ -290,13 +286,11 @@ def adaptive_search(spark: SparkSession, folder: str, trials: int = 30, batch: i
     (0.001-5, log scale) with SMOTE + Tomek, row and column sampling 0.8 and
     the class weight, in rounds of ``batch`` trials on the chronological
     folds.  The first round samples the space; each later round samples near
-    the best trials so far.  The penalty is a total gain, so it is divided by
-    the training row count to give MLlib's per-weight ``minInfoGain``."""
+    the best trials so far."""
     import numpy as np
 
     rng = np.random.default_rng(seed)
     features = training_features(spark, folder)
-    n_train = max(1, features.count() - test_size)
     history: list[tuple[int, int, float, float | None, float | None]] = []
     # Every round shares the folds and their rebalanced rows.
     cache: dict = {}
@@ -309,7 +303,7 @@ def adaptive_search(spark: SparkSession, folder: str, trials: int = 30, batch: i
             drawn = [_draw(rng, depths, trees_range, gammas, around=top[i % len(top)][:3])
                      for i in range(batch)]
         candidates = [TreeSettings(n_estimators=t, max_depth=d, learning_rate=0.05, subsample=0.8,
-                                   colsample=0.8, min_info_gain=g / n_train, sampler="smote_tomek",
+                                   colsample=0.8, min_split_gain=g, sampler="smote_tomek",
                                    class_weight=True) for d, t, g in drawn]
         _, by_trial, means, _, _ = _search(features, candidates, folds, test_size, parallelism, cache)
         for i, (d, t, g) in enumerate(drawn):

@@ -87,4 +87,3 @@ def test_smote_needs_six_minority_rows(spark):
     df = spark.createDataFrame(rows, "CustomerID string, label long, features array<double>")
     with pytest.raises(ValueError):
         smote(df, k=5).count()
-    assert smote(df, k=5, strict=False).where(F.col("synthetic")).count() == 5

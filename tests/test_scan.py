@@ -44,3 +44,14 @@ def test_light_and_heavy_groups_take_different_paths_with_equal_results(spark):
     # The "heavy" key has 1,000 rows: above the bound it is scanned, the rest use windows.
     mixed = running_totals(df, ["k"], ["o"], {"cs": F.col("v")}, num_partitions=5, window_rows=500)
     assert mixed.exceptAll(expected).count() == 0 and expected.exceptAll(mixed).count() == 0
+
+
+def test_positions_do_not_need_reused_exchanges(spark):
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        rows = spark.range(3_000_000).select(F.xxhash64("id").alias("v"), "id")
+        found = global_positions(rows, ["v", "id"]).agg(
+            F.count_distinct("position").alias("n"), F.max("position").alias("top")).first()
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert (found["n"], found["top"]) == (3_000_000, 2_999_999)
