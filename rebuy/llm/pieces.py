@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from rebuy.llm import storage
 from rebuy.llm.language import piece_file
-from rebuy.llm.texts import WordLists, list_column, text_slices
+from rebuy.llm.texts import WIDE_SLICE_BYTES, WordLists, list_column, text_slices
 
 #: Pairs of pieces whose merging a worker remembers.
 MEMO_PAIRS = 1_000_000
@@ -131,13 +131,14 @@ def piece_model(model_file: str) -> PieceModel:
     return PieceModel(model_file)
 
 
-def marked_words(text: bytes) -> list[bytes]:
-    """Words with the spaces before them, and line ends; no piece spans two."""
+def marked_words(text: bytes) -> bytes:
+    """Words with the spaces before them, and line ends, with ``_CUT`` between
+    them; no piece spans two."""
     if not text:
-        return []
+        return b""
     text = b" " + text.replace(_SPACE_MARK, b" ")
     spaced = re.sub(rb" +", _CUT + rb"\g<0>", text) if b"  " in text else text.replace(b" ", _CUT + b" ")
-    return spaced.replace(b"\n", _CUT + b"\n" + _CUT).split(_CUT)
+    return spaced.replace(b"\n", _CUT + b"\n" + _CUT)
 
 
 def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
@@ -152,8 +153,8 @@ def encode_pieces(documents: DataFrame, model_file: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = piece_model(model_file)
         for batch in batches:
-            for rows, texts in text_slices(batch):
-                ids, sizes = model.words.joined([marked_words(t) for t in texts])
+            for rows, texts in text_slices(batch, limit=WIDE_SLICE_BYTES):
+                ids, sizes = model.words.joined_split([marked_words(t) for t in texts], _CUT)
                 ends = np.cumsum(sizes)
                 restored = [model.decode(ids[end - size:end].tolist()) == t for t, end, size in zip(texts, ends, sizes)]
                 yield pa.RecordBatch.from_arrays(

@@ -11,11 +11,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes of text handled together; a longer text is handled alone.
 SLICE_BYTES = 2_000_000
+#: The same where distinct words are gathered first, which pays off with more text.
+WIDE_SLICE_BYTES = 8_000_000
 #: Distinct words a worker remembers before it starts afresh.
-MEMO_WORDS = 1_000_000
+MEMO_WORDS = 600_000
 
 
 def raw_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
@@ -29,11 +32,12 @@ def raw_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
             yield bytes(data[offsets[i]:offsets[i + 1]]) if valid[i] else b""
 
 
-def text_slices(batch: pa.RecordBatch, name: str = "text") -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
+def text_slices(batch: pa.RecordBatch, name: str = "text",
+                limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, list[bytes]]]:
     """The batch in consecutive parts of bounded text size."""
     start, size, texts = 0, 0, []
     for i, text in enumerate(raw_texts(batch.column(name))):
-        if texts and size + len(text) > SLICE_BYTES:
+        if texts and size + len(text) > limit:
             yield batch.slice(start, i - start), texts
             start, size, texts = i, 0, []
         texts.append(text)
@@ -117,12 +121,24 @@ class WordLists:
         """The lists of all words of all texts one after another, and the
         length of each text's part."""
         places = self.ends.of(texts)
-        spans = self.ends.rows.data[np.concatenate(places)] if places else np.zeros((0, 2), np.int64)
+        joined = np.concatenate(places) if places else np.zeros(0, np.int32)
+        return self._lists_at(joined, np.array([len(x) for x in places], np.int64))
+
+    def joined_split(self, texts: list[bytes], cut: bytes) -> tuple[np.ndarray, np.ndarray]:
+        """As ``joined``, with the texts cut into words at ``cut`` here: each
+        distinct word is looked up once."""
+        words = pc.split_pattern(pa.array(texts, pa.large_binary()), pattern=cut)
+        coded = words.flatten().dictionary_encode()
+        places, = self.ends.of([coded.dictionary.to_pylist()])
+        return self._lists_at(places[coded.indices.to_numpy()], np.diff(words.offsets.to_numpy()))
+
+    def _lists_at(self, places: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        spans = self.ends.rows.data[places]
         starts, sizes = spans[:, 0], spans[:, 1]
         before = np.cumsum(sizes) - sizes
         total = int(sizes.sum())
         joined = self.values.data[np.repeat(starts - before, sizes) + np.arange(total)]
-        bounds = np.concatenate([[0], np.cumsum([len(x) for x in places])]).astype(np.int64)
+        bounds = np.concatenate([[0], np.cumsum(counts)]).astype(np.int64)
         sums = np.concatenate([[0], np.cumsum(sizes)])
         return joined, np.diff(sums[bounds])
 

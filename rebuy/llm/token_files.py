@@ -9,6 +9,7 @@ can fetch the counts alone, or the ids of a few documents, without the rest.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebuy.llm import storage
-from rebuy.llm.texts import MEMO_WORDS, WordLists, list_column, text_slices
+from rebuy.llm.texts import MEMO_WORDS, WIDE_SLICE_BYTES, WordLists, list_column, text_slices
 from rebuy.session import shuffle_partitions
 
 FILE_SCHEMA = "doc_id long, part int, before long, n_tokens long, ids array<int>"
@@ -35,8 +36,8 @@ FILE_OPTIONS = {
 }
 
 
-#: ASCII characters that are neither letters, digits nor spaces.
-_MARKS = bytes(c for c in range(33, 127) if not chr(c).isalnum())
+#: ASCII characters after a letter that are neither letters, digits nor spaces, up to the word's end.
+_MARKS = re.compile(rb"(?<=[a-z])[!-/:-@\[-`{-~]+$", re.MULTILINE)
 
 
 @lru_cache(maxsize=2)
@@ -52,15 +53,19 @@ def _word_ids(tokenizer_file: str) -> WordLists:
         # Case does not matter, and a letter and a mark after it are never in one
         # token, so a word is encoded once for all the marks that follow it.  Words
         # that may hold a special token stay as they are.
-        words = [w if b"<|" in w else w.lower() for w in words]
-        cores = [w if b"<|" in w else w.rstrip(_MARKS) for w in words]
-        cores = [c if c[-1:].isalpha() else w for c, w in zip(cores, words)]
+        joined = b"\n".join(words)
+        special = [i for i, w in enumerate(words) if b"<|" in w] if b"<|" in joined else []
+        joined = joined.lower()
+        cores, lowered = _MARKS.sub(b"", joined).split(b"\n"), joined.split(b"\n")
+        for i in special:
+            cores[i] = lowered[i] = words[i]
+        tails = [w[len(c):] if len(w) > len(c) else b"" for c, w in zip(cores, lowered)]
         if len(ids) > MEMO_WORDS // 2:
             ids.clear()
-        parts = list({p for c, w in zip(cores, words) for p in (c, w[len(c):])} - ids.keys())
+        parts = list({*cores, *tails} - ids.keys())
         found = tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
         ids.update(zip(parts, [x.ids for x in found]))
-        return [ids[c] + ids[w[len(c):]] for c, w in zip(cores, words)]
+        return [ids[c] + ids[t] if t else ids[c] for c, t in zip(cores, tails)]
 
     return WordLists(encode)
 
@@ -69,8 +74,8 @@ def _encoder(tokenizer_file: str, end_id: int):
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, before = _word_ids(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for rows, texts in text_slices(batch):
-                ids, sizes = words.joined([t.replace(b"\n", b" ").split(b" ") for t in texts])
+            for rows, texts in text_slices(batch, limit=WIDE_SLICE_BYTES):
+                ids, sizes = words.joined_split([t.replace(b"\n", b" ") for t in texts], b" ")
                 ends = np.cumsum(sizes)
                 ids = np.insert(ids, ends, end_id)
                 sizes = sizes + 1
