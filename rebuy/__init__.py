@@ -4,7 +4,7 @@ The library turns retail invoice lines into per-customer features and
 repurchase labels, orders customers in time for chronological folds,
 rebalances classes, fits and tunes boosted trees, and scores, evaluates and
 explains them.  Every public function takes and returns Spark DataFrames (or
-MLlib models) so the work is planned by Catalyst and runs on the cluster.
+fitted models) so the work is planned by Catalyst and runs on the cluster.
 
 Subpackages:
 
