@@ -1,21 +1,24 @@
 """Toxicity of a text by its nearest labelled examples.
 
-Examples and texts are TF-IDF vectors over words and beginnings of words that
-appear mostly in toxic examples, so inflected forms match each other.  The
-examples lie in an inverted index whose lists are cut into blocks; the largest
-weights of a block bound the cosine of all its examples, and blocks are read, best
-bound first, until no unread block can change the nearest ones: the result is
-exact.  The neighbours vote with their squared cosine.
+Examples and texts are TF-IDF vectors over all words of the examples and the
+beginnings of these words, so inflected forms match each other.  Document
+frequencies are those of the whole corpus.  A term counts more the more its use
+differs between toxic and clean examples: one insult in a long text would
+otherwise be outweighed by the text's subject.  No term is left out, so copies of
+an example always find it.  Each text is compared with every example, and the
+nearest vote with their squared cosine.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,12 +31,12 @@ from rebuy.llm.texts import WordLists, kept_in_worker, letter_words, text_slices
 FIT_TEXTS = 4000
 #: Letters of the word beginnings that count besides whole words.
 BEGINNINGS = (4, 5, 6)
-#: What a term needs: this log-likelihood ratio with the label, this share of toxic
-#: texts among those that hold it, and this share of the toxic examples, so that
-#: the odd words of a few copied texts do not count.
-TERM_RATIO, TERM_SHARE, TERM_REACH = 15.0, 0.8, 0.02
 NEIGHBOURS = 15
-BLOCK = 64
+#: Terms in more than this share of the examples are compared as a dense matrix, the
+#: others by their lists of examples.
+COMMON = 0.1
+#: Texts compared together.
+TEXTS = 256
 #: Votes of an average text, as a share of one toxic example's.
 PRIOR = 0.1
 DECISION = 0.7
@@ -59,74 +62,97 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             names=["term", "toxic", "clean"])
 
 
+class Vocabulary:
+    """The terms that count, by place."""
+
+    def __init__(self, names: pa.ChunkedArray):
+        self.mark, self.names = uuid.uuid4().hex, names
+
+    def counter(self) -> Callable[[list[bytes]], Iterator[tuple[np.ndarray, np.ndarray]]]:
+        """For texts, the places of their terms and how often each appears."""
+        return kept_in_worker(self.mark, lambda: _term_counts({t: i for i, t in enumerate(self.names.to_pylist())}))
+
+
 class ExampleIndex:
-    """Distinct example vectors by block, with their votes."""
-
-    def __init__(self, idf: dict[str, float], examples: list[tuple[int, int, float, list[str], list[int]]], prior: float):
-        """``examples``: id, label, weight, terms and their counts."""
-        self.mark = uuid.uuid4().hex
-        self.places = {term: i for i, term in enumerate(sorted(idf))}
-        self.idf = np.array([idf[t] for t in sorted(idf)])
-        merged: dict[tuple, list] = {}
-        for doc_id, label, weight, names, counts in sorted(examples):
-            key = tuple(sorted(zip((self.places[t] for t in names), counts)))
-            votes = merged.setdefault(key, [doc_id, 0.0, 0.0])
+    """Distinct example vectors with their votes."""
+
+    def __init__(self, weights: np.ndarray, examples: list[tuple[int, int, float, np.ndarray, np.ndarray]], prior: float):
+        """``weights`` of the terms by place; ``examples``: id, label, weight,
+        places of terms and their counts."""
+        self.weights = weights
+        merged: dict[bytes, list] = {}
+        for doc_id, label, weight, ids, counts in sorted(examples, key=lambda x: x[:3]):
+            key = blake2b(np.concatenate([ids, counts]).astype(np.int32).tobytes(), digest_size=16).digest() if len(ids) else b""
+            votes = merged.setdefault(key, [doc_id, 0.0, 0.0, ids, counts])
             votes[1] += weight * label
             votes[2] += weight
-        none = merged.pop((), [None, 0.0, 0.0])
-        toxic = [w for _, y, w, _, _ in examples if y]
+        none = merged.pop(b"", [None, 0.0, 0.0])
+        toxic = [x[2] for x in examples if x[1]]
         self.prior_votes = PRIOR * (min(toxic) if toxic else 1.0)
         self.prior = prior
         self.score_without_terms = (none[1] + prior * self.prior_votes) / (none[2] + self.prior_votes)
-        keys = sorted(merged, key=lambda k: max(k, key=lambda x: self.idf[x[0]] * x[1]))  # alike ones share blocks
-        self.evidence = np.array([merged[k][0] for k in keys], np.int64)
-        self.votes = np.array([merged[k][1:] for k in keys]).reshape(-1, 2)
-        self.postings: dict[tuple[int, int], tuple[np.ndarray, np.ndarray]] = {}
-        lists: dict[tuple[int, int], list] = {}
-        for i, key in enumerate(keys):
-            ids, weights = self.vector(np.array([x for x, _ in key]), np.array([n for _, n in key]))
-            for term, weight in zip(ids, weights):
-                lists.setdefault((i // BLOCK, int(term)), []).append((i % BLOCK, weight))
-        self.most = np.zeros((-(-len(keys) // BLOCK), len(self.idf)))
-        for (block, term), found in lists.items():
-            self.postings[block, term] = (np.array([i for i, _ in found]), np.array([w for _, w in found]))
-            self.most[block, term] = max(w for _, w in found)
-
-    def vector(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = (1 + np.log(counts)) * self.idf[ids]
-        return ids, weights / np.sqrt((weights ** 2).sum())
-
-    def nearest(self, ids: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Places and cosines of the nearest examples, exactly; of equals, the
-        first."""
-        ids, weights = self.vector(ids, counts)
-        bounds = self.most[:, ids] @ weights
-        places, cosines = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(cosines) == NEIGHBOURS and bounds[block] < cosines[-1] - 1e-12:
-                break
-            found = np.zeros(BLOCK)
-            for term, weight in zip(ids, weights):
-                if (posting := self.postings.get((block, term))) is not None:
-                    found[posting[0]] += weight * posting[1]
-            here = np.flatnonzero(found)
-            places, cosines = np.concatenate([places, block * BLOCK + here]), np.concatenate([cosines, found[here]])
-            best = np.lexsort((places, -cosines))[:NEIGHBOURS]
-            places, cosines = places[best], cosines[best]
-        return places, cosines
-
-    def score(self, ids: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Share of toxic votes, and the examples that voted."""
-        places, cosines = self.nearest(ids, counts) if len(ids) else (ids, counts)
-        if not len(places):
-            return self.score_without_terms, []
-        toxic, all_votes = (cosines[:, None] ** 2 * self.votes[places]).sum(axis=0)
-        score = (toxic + self.prior * self.prior_votes) / (all_votes + self.prior_votes)
-        return float(score), self.evidence[places].tolist()
+        kept = list(merged.values())
+        self.evidence = np.array([x[0] for x in kept], np.int64)
+        self.votes = np.array([x[1:3] for x in kept], float).reshape(-1, 2)
+        ids = np.concatenate([np.zeros(0, np.int32), *(x[3] for x in kept)])
+        values = np.concatenate([np.zeros(0, np.float32), *(self.vector(*x[3:]).astype(np.float32) for x in kept)])
+        holders = np.repeat(np.arange(len(kept), dtype=np.int32), [len(x[3]) for x in kept])
+        held = np.bincount(ids, minlength=len(weights))
+        common = np.flatnonzero(held > COMMON * len(kept))
+        self.rows = np.full(len(weights), -1)
+        self.rows[common] = np.arange(len(common))
+        self.common = np.zeros((len(common), len(kept)), np.float32)
+        often = self.rows[ids] >= 0
+        self.common[self.rows[ids[often]], holders[often]] = values[often]
+        order = np.flatnonzero(~often)
+        order = order[np.argsort(ids[order], kind="stable")]
+        self.holders, self.values = holders[order], values[order]
+        held[common] = 0
+        self.starts = np.concatenate([[0], np.cumsum(held)])
+
+    def vector(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        weights = (1 + np.log(counts)) * self.weights[ids]
+        return weights / np.sqrt((weights ** 2).sum())
+
+    def cosines(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+        """Of each text with every example."""
+        dense = np.zeros((len(texts), len(self.common)), np.float32)
+        found = np.zeros((len(texts), len(self.votes)), np.float32)
+        for i, (ids, counts) in enumerate(texts):
+            if len(ids):
+                weights, rows = self.vector(ids, counts), self.rows[ids]
+                often = rows >= 0
+                dense[i, rows[often]] = weights[often]
+                starts = self.starts[ids[~often]]
+                sizes = self.starts[ids[~often] + 1] - starts
+                at = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                found[i] = np.bincount(self.holders[at], self.values[at] * np.repeat(weights[~often], sizes), len(self.votes))
+        return found + dense @ self.common
+
+    def nearest(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each text places and cosines of the nearest examples; of equals,
+        the first."""
+        for cosines in self.cosines(texts):
+            ranks = cosines.round(6)  # beyond that, sums depend on their order
+            least = np.partition(ranks, -NEIGHBOURS)[-NEIGHBOURS] if len(ranks) > NEIGHBOURS else 0
+            places = np.flatnonzero((ranks >= least) & (ranks > 0))
+            places = places[np.lexsort((places, -ranks[places]))[:NEIGHBOURS]]
+            yield places, cosines[places].astype(float)
+
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int]]]:
+        """For each text the share of toxic votes, and the examples that voted."""
+        for at in range(0, len(texts), TEXTS):
+            part = texts[at:at + TEXTS]
+            for (ids, _), (places, cosines) in zip(part, self.nearest(part)):
+                if not len(ids) or not len(places):
+                    yield self.score_without_terms, []
+                    continue
+                toxic, all_votes = (cosines[:, None] ** 2 * self.votes[places]).sum(axis=0)
+                score = (toxic + self.prior * self.prior_votes) / (all_votes + self.prior_votes)
+                yield round(float(score), 6), self.evidence[places].tolist()
 
 
 def _term_counts(places: dict[str, int]):
-    """For texts, the places of their terms and how often each appears."""
     words = WordLists(lambda new: [[places[t] for t in terms(w) if t in places] for w in new])
 
     def count(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -137,58 +163,89 @@ def _term_counts(places: dict[str, int]):
     return count
 
 
-def fit_examples(labelled: DataFrame) -> ExampleIndex:
-    """Index of ``labelled(doc_id, text, toxic)``, of at most about ``FIT_TEXTS``
-    texts of each class; each votes for the texts that it stands for.  Rows whose
-    label is neither 0 nor 1 are ignored, null texts are empty."""
+def document_counts(documents: DataFrame, vocabulary: Broadcast) -> np.ndarray:
+    """In how many of ``documents(text)`` each term appears; last, how many there
+    are."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms_of = vocabulary.value.counter()
+        held = np.zeros(len(vocabulary.value.names) + 1, np.int64)
+        for batch in batches:
+            for _, texts in text_slices(batch):
+                held[-1] += len(texts)
+                for ids, _ in terms_of(texts):
+                    held[ids] += 1
+        found = np.flatnonzero(held)
+        for at in range(0, len(found), 100_000):
+            part = found[at:at + 100_000]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(held[part])], names=["place", "n"])
+
+    rows = (documents.select(F.col("text").cast("string").alias("text")).mapInArrow(count, "place long, n long")
+            .groupBy("place").agg(F.sum("n").alias("n")).toArrow())
+    counts = np.zeros(len(vocabulary.value.names) + 1, np.int64)
+    counts[rows["place"].to_numpy()] = rows["n"].to_numpy()
+    return counts
+
+
+def label_ratio(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int) -> np.ndarray:
+    """Log-likelihood ratio of each term with the label, from the numbers of toxic
+    and clean examples that hold it."""
+    if not n_toxic or not n_clean:
+        return np.zeros(len(toxic))
+    expected = (toxic + clean) / (n_toxic + n_clean)
+    part = lambda n, total: n * np.log(np.maximum(n, 1) / (total * expected))
+    return np.maximum(2 * (part(toxic, n_toxic) + part(clean, n_clean)), 0)
+
+
+def fit_examples(labelled: DataFrame, documents: DataFrame | None = None) -> tuple[Broadcast, ExampleIndex]:
+    """Terms and index of ``labelled(doc_id, text, toxic, weight)``, of at most
+    about ``FIT_TEXTS`` texts of each class; each votes for the texts that it stands
+    for.  Document frequencies come from ``documents``, or else from the examples.
+    Null texts are empty."""
     known = labelled.select("doc_id", F.col("toxic").cast("int").alias("toxic"), "text", "weight")
     sample = storage.written(known.coalesce(12), "examples")
     totals = {r.toxic: r for r in sample.groupBy("toxic").agg(F.count("*").alias("n"), F.max("weight").alias("weight")).collect()}
     n1, n0 = (totals[y].n if y in totals else 0 for y in (1, 0))
     w1, w0 = (float(totals[y].weight) if y in totals else 1.0 for y in (1, 0))
     prior = w1 * n1 / max(w1 * n1 + w0 * n0, 1)
-    vocabulary: dict[str, float] = {}
-    if n1 and n0:
-        a, b = F.col("a"), F.col("b")
-        expected = (a + b) / (n1 + n0)
-        ratio = 2 * (a * F.log(a / (n1 * expected)) + F.when(b > 0, b * F.log(b / (n0 * expected))).otherwise(0))
-        counts = (sample.mapInArrow(_count_terms, "term string, toxic long, clean long")
-                  .groupBy("term").agg(F.sum("toxic").alias("a"), F.sum("clean").alias("b")).where((a > 1) & (a >= TERM_REACH * n1)))
-        chosen = counts.where((a / n1 > b / n0) & (ratio >= TERM_RATIO) & (w1 * a >= TERM_SHARE * (w1 * a + w0 * b)))
-        total = w1 * n1 + w0 * n0
-        vocabulary = {r.term: float(np.log(1 + total / (w1 * r.a + w0 * r.b))) for r in chosen.collect()}
-    names = sorted(vocabulary)
+    counted = (sample.mapInArrow(_count_terms, "term string, toxic long, clean long")
+               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toArrow().sort_by("term"))
+    vocabulary = labelled.sparkSession.sparkContext.broadcast(Vocabulary(counted["term"]))
+    held = document_counts(sample if documents is None else documents, vocabulary)
+    ratio = label_ratio(counted["toxic"].to_numpy(), counted["clean"].to_numpy(), n1, n0)
+    weights = np.log(1 + held[-1] / np.maximum(held[:-1], 1)) * np.sqrt(1 + ratio)
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        count = _term_counts({t: i for i, t in enumerate(names)})
+        terms_of = vocabulary.value.counter()
         for batch in batches:
             for rows, texts in text_slices(batch):
-                found = list(count(texts))
+                found = list(terms_of(texts))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), rows.column("toxic"), rows.column("weight"),
-                     pa.array([[names[i] for i in ids] for ids, _ in found], pa.list_(pa.string())),
-                     pa.array([n.tolist() for _, n in found], pa.list_(pa.int64()))],
+                     pa.array([ids for ids, _ in found], pa.list_(pa.int32())),
+                     pa.array([n.astype(np.int32) for _, n in found], pa.list_(pa.int32()))],
                     names=["doc_id", "toxic", "weight", "terms", "counts"])
 
-    rows = sample.mapInArrow(vectors, "doc_id long, toxic int, weight double, terms array<string>, counts array<long>").collect()
-    return ExampleIndex(vocabulary, [tuple(r) for r in rows], prior)
+    rows = sample.mapInArrow(vectors, "doc_id long, toxic int, weight double, terms array<int>, counts array<int>").toArrow()
+    columns = [rows[c].to_pylist() for c in ("doc_id", "toxic", "weight")]
+    lists = [[x.values.to_numpy() for x in rows[c]] for c in ("terms", "counts")]
+    return vocabulary, ExampleIndex(weights, list(zip(*columns, *lists)), prior)
 
 
-def score_texts(documents: DataFrame, index: ExampleIndex) -> DataFrame:
+def score_texts(documents: DataFrame, fitted: tuple[Broadcast, ExampleIndex]) -> DataFrame:
     """``doc_id, score, evidence`` for each row of ``documents(doc_id, text)``.
 
     ``score`` runs from 0 to 1, ``evidence`` lists the examples that voted.
-    Texts without any known term, also empty and null ones, get the toxic share
-    of the examples without one.
+    Texts without any term of the examples, also empty and null ones, get the toxic
+    share of the examples without one.
     """
+    vocabulary, index = fitted
     shared = documents.sparkSession.sparkContext.broadcast(index)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = shared.value
-        count = kept_in_worker(index.mark, lambda: _term_counts(index.places))
+        terms_of = vocabulary.value.counter()
         for batch in batches:
             for rows, texts in text_slices(batch):
-                found = [index.score(ids, counts) for ids, counts in count(texts)]
+                found = list(shared.value.scores(list(terms_of(texts))))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([s for s, _ in found], pa.float64()),
                      pa.array([e for _, e in found], pa.list_(pa.int64()))], names=["doc_id", "score", "evidence"])
@@ -208,6 +265,6 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from two thirds of the labels."""
     documents = storage.read(spark, folder, "documents")
     labels = storage.read(spark, folder, "labels").where(~held_out(3, 1))
-    scored = score_texts(documents, fit_examples(labelled_texts(documents, labels)))
+    scored = score_texts(documents, fit_examples(labelled_texts(documents, labels), documents))
     return scored.select("doc_id", held_out(3, 1).alias("held_out"), "score",
                          (F.col("score") >= DECISION).cast("int").alias("predicted"), "evidence")

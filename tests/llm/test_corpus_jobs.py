@@ -107,18 +107,35 @@ def test_toxicity_of_held_out_texts(spark, odd_documents):
     assert toxicity.score_texts(odd_documents, unlabelled).count() == len(ODD)
 
 
-def test_blocks_give_the_exact_nearest_examples():
+def test_toxic_copies_without_frequent_toxic_words(spark):
+    # Each toxic text has words of its own; none is shared by many toxic texts.
+    rows = [(i, prose(i, 40) + (f" zz{prose(i + 500, 1)}{i}q" * 3 if i % 4 == 0 else ""), int(i % 4 == 0), 1.0) for i in range(200)]
+    labelled = spark.createDataFrame(rows, "doc_id long, text string, toxic int, weight double")
+    copies = spark.createDataFrame([(1000 + i, text) for i, text, *_ in rows], "doc_id long, text string")
+    for r in toxicity.score_texts(copies, toxicity.fit_examples(labelled, copies)).collect():
+        assert r.evidence[0] == r.doc_id - 1000
+        assert r.doc_id % 4 or r.score > 0.5
+
+
+def test_nearest_examples_against_all_cosines():
     draw = np.random.default_rng(3)
-    names = [f"t{i}" for i in range(12)]
-    examples = [(i, i % 2, 1.0, sorted(draw.choice(names, 4, replace=False).tolist()), draw.integers(1, 5, 4).tolist()) for i in range(500)]
-    index = toxicity.ExampleIndex({t: 1.0 + i for i, t in enumerate(names)}, examples, 0.5)
-    dense = np.zeros((len(index.votes), 12))
-    for (block, term), (places, weights) in index.postings.items():
-        dense[block * toxicity.BLOCK + places, term] = weights
-    for _ in range(20):
-        ids, counts = np.sort(draw.choice(12, 3, replace=False)), draw.integers(1, 5, 3)
-        weights = index.vector(ids, counts)[1]
-        assert index.nearest(ids, counts)[1] == pytest.approx(np.sort(dense[:, ids] @ weights)[::-1][:toxicity.NEIGHBOURS])
+    weights = 1.0 + np.arange(40)
+    examples = []
+    for i in range(500):
+        few = np.sort(np.append(draw.choice(12, 4, replace=False), draw.choice(np.arange(12, 40), 2, replace=False)))
+        examples.append((i, i % 2, 1.0, few, draw.integers(1, 5, 6)))
+    index = toxicity.ExampleIndex(weights, examples, 0.5)
+    assert 0 < len(index.common) < 40  # both ways to compare are in use
+
+    def dense(ids, counts):
+        row = np.zeros(40)
+        row[ids] = (1 + np.log(counts)) * weights[ids]
+        return row / np.linalg.norm(row)
+
+    distinct = np.array([dense(*x) for x in {(tuple(ids), tuple(n)): (ids, n) for *_, ids, n in examples}.values()])
+    texts = [(np.sort(draw.choice(40, 5, replace=False)), draw.integers(1, 5, 5)) for _ in range(20)]
+    for text, (_, cosines) in zip(texts, index.nearest(texts)):
+        assert cosines == pytest.approx(np.sort(distinct @ dense(*text))[::-1][:toxicity.NEIGHBOURS])
 
 
 PAGE = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/a">Home</a></nav>
