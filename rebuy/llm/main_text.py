@@ -26,6 +26,8 @@ _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+|[^>]*)>""", re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?=[\s=/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
+#: Class names that say what stands elsewhere on the page, such as "has-sidebar".
+_LAYOUT = re.compile(r"(?<![\w-])(?:(?:has|with|without|no)[-_][\w-]+|[\w-]+[-_](?:layout|enabled))(?![\w-])")
 
 #: Elements whose text is never part of a page's text.
 SKIPPED = frozenset("script style noscript template textarea title iframe svg select button object audio video canvas".split())
@@ -35,18 +37,22 @@ INLINE = frozenset("""a abbr acronym b bdi bdo big br cite code data del dfn em
     s samp small span strike strong sub sup time tt u var wbr""".split())
 #: Elements that speak for content, and against it.
 CONTENT_TAGS = frozenset("article main".split())
-OTHER_TAGS = frozenset("nav footer aside form menu dialog header".split())
+OTHER_TAGS = frozenset("nav footer aside menu dialog header".split())
 #: Words in class, id and role names that do the same.
 CONTENT_NAMES = frozenset("article articlebody main content post entry story".split())
 OTHER_NAMES = frozenset("""ad ads advert adverts advertisement advertisements advertising banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies copyright discussion disqus footer form gdpr header login masthead menu
+    comments complementary consent contentinfo cookie cookies copyright discussion disqus footer gdpr header login masthead menu
     modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promotion related replies
     respond search share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget widgets""".split())
 
-#: Cost, in favour of content, of what the nearest telling element says.
-TELLING_COST = 6.0
-#: For blocks below no telling element: by character up to a bound, for links, and
-#: at the start.
+#: Cost, in favour of content, of what the elements above say, from -1 to 1; a long
+#: text without links makes up for most of it.
+TELLING_COST = 3.0
+#: What a form says: some pages lie in one as a whole.
+FORM = -0.25
+#: What hidden elements say, which nothing makes up for.
+HIDDEN = -3.0
+#: By character up to a bound, for links, and at the start.
 LENGTH_COST, LENGTH_CHARS, LINK_COST, BASE_COST = 0.02, 150, 4.0, -1.0
 NEIGHBOUR_COST, SIBLING_COST = 1.5, 0.5
 
@@ -55,34 +61,33 @@ NEIGHBOUR_COST, SIBLING_COST = 1.5, 0.5
 class Block:
     text: str
     link_share: float
-    telling: int
+    telling: float
     path: tuple[int, ...]
 
     def leaning(self) -> float:
         """By how much labelling the block boilerplate costs more than content."""
-        if self.telling:
-            return TELLING_COST * self.telling
-        return BASE_COST + LENGTH_COST * min(len(self.text), LENGTH_CHARS) - LINK_COST * self.link_share
-
-
-def _telling(tag: str, attributes: str, above: int) -> int:
-    """1 for content, -1 for boilerplate, else what stands above."""
-    words = set()
-    if attributes:
-        if _HIDDEN.search(attributes):
-            return -1
-        words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", m[1].lower())}
+        return TELLING_COST * self.telling + BASE_COST + LENGTH_COST * min(len(self.text), LENGTH_CHARS) - LINK_COST * self.link_share
+
+
+def _telling(tag: str, attributes: str, above: float) -> float:
+    """What an element says of its text: above 0 for content, below for
+    boilerplate; else what stands above."""
+    if above == HIDDEN or attributes and _HIDDEN.search(attributes):
+        return HIDDEN
     if tag in ("html", "body"):
         return 0
     if tag == "header" and above > 0:
         return above  # an article's own heading
+    words = {w for m in _NAMES.finditer(attributes) for w in re.split(r"[^a-z]+", _LAYOUT.sub(" ", m[1].lower()))} if attributes else set()
     if words & OTHER_NAMES and not (words & CONTENT_NAMES and tag in CONTENT_TAGS and not words & {"comment", "comments"}):
         return -1
-    if tag in CONTENT_TAGS:
-        return 1 if above >= 0 or tag == "main" or not words else above
     if tag in OTHER_TAGS:
         return -1
-    return 1 if words & CONTENT_NAMES and above >= 0 else above
+    if tag == "main" or above > -1 and (tag in CONTENT_TAGS or words & CONTENT_NAMES):
+        return 1
+    if tag in CONTENT_TAGS:
+        return 0  # an article in a side part, or a page in a wrapper named like one: length and links tell
+    return min(above, FORM) if tag == "form" else above
 
 
 def page_blocks(page: str) -> list[Block]:
@@ -90,7 +95,7 @@ def page_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked = serial = 0
-    stack: list[tuple[str, int, int]] = [("", 0, 0)]  # element, what it tells, number
+    stack: list[tuple[str, float, int]] = [("", 0, 0)]  # element, what it tells, number
 
     def close_block() -> None:
         nonlocal linked

@@ -153,6 +153,16 @@ def test_main_text(spark):
     assert len(found) == 6 and all(r.n_chars == len(r.text) for r in found) and found[0].text == ""
 
 
+@pytest.mark.parametrize("wrapper", [
+    '<div class="layout has-sidebar"><article class="post">%s</article></div>', '<form id="aspnetForm"><div id="content">%s</div></form>',
+    '<form id="form1"><div>%s</div></form>', '<div class="page sidebar"><article class="post">%s</article></div>'])
+def test_wrappers_do_not_decide_for_a_whole_article(wrapper):
+    long = "A plain sentence of the article, without links. " * 5
+    page = wrapper % f"<h1>Heading</h1><p>{long}</p><p>{long}</p>" + '<div class="sidebar"><article><a href="/x">Other story</a></article></div>'
+    found = main_text.main_text(f"<body><nav><a href='/'>Home</a></nav>{page}<form><label>Name</label></form></body>")
+    assert found.count(long.strip()) == 2 and not {"Home", "Other story", "Name"} & set(found.split("\n"))
+
+
 def test_least_cut_against_all_labellings():
     draw = random.Random(5)
     for _ in range(60):
