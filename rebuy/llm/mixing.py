@@ -21,7 +21,7 @@ BUDGET_SHARE = 1.5
 #: Times that a document may be taken at most.
 MAX_REPEATS = 2
 #: Documents of a source that one task puts in order, on average.
-BLOCK_ROWS = 100_000
+BLOCK_ROWS = 10_000
 #: Steps of virtual time, at least, in which the end of the budget is looked for.
 TIME_STEPS = 1000
 
