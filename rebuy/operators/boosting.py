@@ -35,7 +35,7 @@ from pyspark.sql import types as T
 from rebuy.operators import encode, resample, trees
 from rebuy.operators.customers import NUMERIC_FEATURES
 from rebuy.operators.encode import country_columns
-from rebuy.operators.ordering import chronological_position, fold_bounds
+from rebuy.operators.ordering import DEFAULT_TEST_SIZE, chronological_position, fold_bounds
 from rebuy.session import materialize
 from rebuy.sources import versions
 
@@ -233,10 +233,17 @@ def fold_sizes(features: DataFrame, folds: int = 5, test_size: int = 180) -> Dat
 
 # --- persistence --------------------------------------------------------------
 
+#: Example rows kept with a model.
+EXAMPLE_ROWS = 3
+
+
 def signature(features: DataFrame, inputs: list[str]) -> list[dict]:
-    """Input names and Spark types the model expects."""
+    """Input names and Spark types the model expects, with example values: those of
+    the first customers of the block that a hold-out split tests."""
     types = dict((f.name, f.dataType.simpleString()) for f in features.schema.fields)
-    return [{"name": c, "type": types.get(c, "double")} for c in inputs]
+    latest = features.orderBy(F.desc("first_date"), F.desc(KEY)).limit(DEFAULT_TEST_SIZE)
+    rows = latest.orderBy("first_date", KEY).limit(EXAMPLE_ROWS).select(*[F.col(c).cast("double") for c in inputs]).collect()
+    return [{"name": c, "type": types[c], "examples": [r[c] for r in rows]} for c in inputs]
 
 
 def save_model(spark: SparkSession, model: ScoringModel, path: str, inputs: list[dict],
@@ -262,6 +269,12 @@ class SavedModel:
     settings: TreeSettings
     location: str | None = None
 
+    def examples(self, spark: SparkSession) -> DataFrame:
+        """The example rows saved with the model, in its inputs' types."""
+        rows = list(zip(*[c["examples"] for c in self.inputs]))
+        table = spark.createDataFrame(rows, ", ".join(f"`{c['name']}` double" for c in self.inputs))
+        return table.select(*[F.col(f"`{c['name']}`").cast(c["type"]) for c in self.inputs])
+
     def check_inputs(self, rows: DataFrame) -> None:
         """A missing model input column is an error naming it."""
         missing = [c["name"] for c in self.inputs if c["name"] not in rows.columns]

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from rebuy.operators import clean as clean_ops
 from rebuy.operators import customers as cust
-from rebuy.operators import ordering, profile
-from rebuy.sources.files import write_csv, write_table
+from rebuy.operators import cohorts, ordering, profile
+from rebuy.session import materialize
+from rebuy.sources.files import read_export, write_csv, write_table
 from rebuy.sources.tables import PROFILED_TABLES, read_invoice_lines, table_path
 
 
@@ -97,6 +98,13 @@ def feature_table(spark: SparkSession, folder: str) -> DataFrame:
     return cust.feature_table(_clean(spark, folder))
 
 
+def features_from_export(spark: SparkSession, csv_path: str, workbook_folder: str, sheets=None) -> DataFrame:
+    """The feature table straight from the shop's export: a CSV file or folder, or
+    workbooks where there is none.  The export is read once."""
+    lines = clean_ops.clean_transactions(read_export(spark, csv_path, workbook_folder, sheets))
+    return cust.feature_table(materialize(lines))
+
+
 def feature_table_any_gap(spark: SparkSession, folder: str) -> DataFrame:
     """The feature table with the gap-based label variant."""
     return cust.feature_table_any_gap(_clean(spark, folder))
@@ -188,6 +196,11 @@ def ingest_transactions(spark: SparkSession, folder: str, output: str | None = N
     return spark.read.parquet(write_table(clean, target))
 
 
+def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Returning customers, orders and revenue by month of first purchase."""
+    return cohorts.cohort_retention(read_invoice_lines(spark, folder))
+
+
 def scoring_batch(spark: SparkSession, folder: str, n: int = 15, seed: int = 0,
                   output: str | None = None) -> DataFrame:
     """Export ``n`` seeded random customers' feature rows for scoring: the

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rebuy.operators import encode, neighbors, resample
+from rebuy.operators import drift, encode, neighbors, resample
 from rebuy.operators.customers import NUMERIC_FEATURES, feature_table
 from rebuy.plans.line_jobs import _clean
 from rebuy.session import materialize
@@ -55,3 +55,9 @@ def smote(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
 def smote_tomek(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
     """Oversampled rows with Tomek links removed."""
     return resample.smote_tomek(encoded_customers(spark, folder, horizon))
+
+
+def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the scoring rows differ from the customers that models learn from, input
+    by input; exact copies among the scoring rows count once."""
+    return drift.feature_drift(materialize(feature_table(_clean(spark, folder))), read_new_customers(spark, folder).distinct())

@@ -8,20 +8,28 @@ search (``fit_first_model``).
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rebuy.functions.columns import elapsed_days
 from rebuy.operators import boosting, metrics
 from rebuy.operators.boosting import BASELINE, GRID, KEY, LABEL, TreeSettings
-from rebuy.operators.customers import feature_table
+from rebuy.operators.customers import country_vocabulary, feature_table
 from rebuy.operators.encode import country_columns
+from rebuy.operators.scan import running_totals
 from rebuy.operators.trials import fold_score_arrays
 from rebuy.plans.line_jobs import _clean
 from rebuy.session import materialize
-from rebuy.sources.tables import read_new_customers
-from rebuy.sources.versions import write_csv_version, write_parquet_version
+from rebuy.sources.files import read_features_csv
+from rebuy.sources.tables import TRIAL_PARAMS_TYPE, read_fold_predictions, read_new_customers, read_table, table_path
+from rebuy.sources.versions import exists, write_csv_version, write_parquet_version
 
+#: Model inputs in the order of the feature table's columns.
+TABLE_ORDER = ["total_orders", "total_quantity", "first_quantity", "first_revenue", "diversity_first_day", "country_",
+               "first_hour", "first_dow"]
 MODEL_FOLDER = "rebuy_models/repurchase"
 OUTPUT_FOLDER = "rebuy_output"
 
@@ -40,10 +48,13 @@ def default_output_path(spark: SparkSession, name: str) -> str:
 
 def training_features(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
     """The feature table the models learn from, kept for the many fits that
-    read it.  Its country flags are those of the rows to be scored."""
-    flags = country_columns(read_new_customers(spark, folder))
-    countries = [c.removeprefix("country_") for c in flags]
-    return materialize(feature_table(_clean(spark, folder), horizon=horizon, countries=countries))
+    read it.  Its country flags are those of the customers and, where there is a
+    table of rows to be scored, of those rows."""
+    clean = _clean(spark, folder)
+    countries = {c.replace(" ", "_") for c in country_vocabulary(clean)}
+    if exists(spark, table_path(folder, "new_customers")):
+        countries |= {c.removeprefix("country_") for c in country_columns(read_new_customers(spark, folder))}
+    return materialize(feature_table(clean, horizon=horizon, countries=sorted(countries)))
 
 
 def _fit_summary(features: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -171,8 +182,8 @@ def train_and_evaluate(spark: SparkSession, folder: str, candidates: list[TreeSe
 
 def fit_first_model(spark: SparkSession, folder: str, model_path: str, settings: TreeSettings = GRID[0],
                     test_size: int = 180) -> None:
-    """Save a model without a search: fitted on all but the latest customers,
-    whose scores give the threshold."""
+    """Save a model without a search: a fit on all but the latest customers gives
+    the threshold by their scores, and the saved one learns from all."""
     features = training_features(spark, folder)
     inputs = boosting.model_inputs(features)
     (train, latest), = boosting.fold_splits(materialize(boosting.chronological_rows(features)), 1, test_size)
@@ -180,11 +191,11 @@ def fit_first_model(spark: SparkSession, folder: str, model_path: str, settings:
     scored = materialize(boosting.positive_probability(model, latest, keep=[KEY, LABEL], name="probability").select(
         F.lit(0).cast("long").alias("trial_id"), F.lit(0).alias("fold"), KEY,
         F.col(LABEL).cast("long").alias("label"), "probability"))
-    threshold = _threshold_from_earlier_folds(scored, 0, 1)
-    boosting.save_model(spark, model, model_path, boosting.signature(features, inputs), threshold, settings)
+    _refit_and_save(spark, features, settings, _threshold_from_earlier_folds(scored, 0, 1), model_path)
 
 
-def _model(spark: SparkSession, folder: str, model_path: str | None) -> boosting.SavedModel:
+def model_in_use(spark: SparkSession, folder: str, model_path: str | None = None) -> boosting.SavedModel:
+    """The saved model; where there is none, one is fitted first."""
     path = model_path or default_model_path(spark)
     if not boosting.model_exists(spark, path):
         fit_first_model(spark, folder, path)
@@ -195,7 +206,7 @@ def score_customers(spark: SparkSession, folder: str, model_path: str | None = N
                     output: str | None = None) -> DataFrame:
     """Probability of a repurchase for every scoring row, keyed by the row's
     CustomerID as given; written as a headed CSV and returned."""
-    model = _model(spark, folder, model_path)
+    model = model_in_use(spark, folder, model_path)
     scored = model.score(read_new_customers(spark, folder), keep=[KEY])
     written = write_csv_version(scored, output or default_output_path(spark, "predictions"))
     return spark.read.option("header", True).schema(scored.schema).csv(written)
@@ -205,7 +216,7 @@ def score_and_decide(spark: SparkSession, folder: str, model_path: str | None =
                      output: str | None = None) -> DataFrame:
     """Scores plus yes/no decisions at the model's saved threshold, written
     with the key and returned."""
-    model = _model(spark, folder, model_path)
+    model = model_in_use(spark, folder, model_path)
     scored = model.score(read_new_customers(spark, folder), keep=[KEY])
     decided = scored.select(KEY, "prediction", F.lit(model.threshold).alias("threshold"),
                             (F.col("prediction") >= F.lit(model.threshold)).cast("int").alias("decision"))
@@ -213,6 +224,91 @@ def score_and_decide(spark: SparkSession, folder: str, model_path: str | None =
     return spark.read.parquet(written)
 
 
+def score_feature_csv(spark: SparkSession, path: str, model_path: str | None = None, output: str | None = None) -> DataFrame:
+    """Score a CSV file or folder of feature rows and write the predictions as a headed
+    CSV with the file's own CustomerID text; returns what was written.
+
+    Columns are found by name.  A missing model input and a value that does not fit its
+    input's type are errors; nulls are allowed."""
+    model = boosting.load_model(spark, model_path or default_model_path(spark))
+    fields = [f"{KEY} string", *(f"`{c['name']}` {c['type']}" for c in model.inputs)]
+    rows = read_features_csv(spark, path, T.StructType.fromDDL(", ".join(fields)))
+    scored = model.score(rows, keep=[KEY])
+    written = write_csv_version(scored, output or default_output_path(spark, "csv_predictions"))
+    return spark.read.option("header", True).schema(scored.schema).csv(written)
+
+
+def score_recent_shoppers(spark: SparkSession, folder: str, as_of: datetime | None = None, horizon: int = 7,
+                          model_path: str | None = None, output: str | None = None) -> DataFrame:
+    """First-time shoppers who may still buy again within ``horizon`` days, ranked by
+    the saved model's probability that they do, with the days left and the decision at
+    the model's threshold; written with the key and returned.
+
+    Everything is seen as of ``as_of``, by default the latest purchase: later lines do
+    not count.  Only the shoppers listed have features made."""
+    clean = _clean(spark, folder)
+    as_of = as_of or clean.agg(F.max("InvoiceDate")).first()[0] or datetime.min
+    now = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
+    seen = clean.where(F.col("InvoiceDate") <= now)
+    age = elapsed_days(now, "first_date")
+    waiting = seen.groupBy(KEY).agg(F.min("InvoiceDate").alias("first_date"), F.max("InvoiceDate").alias("last_date")).where(
+        (age <= horizon) & (elapsed_days("last_date", "first_date") == 0))
+    # A shopper's lines are at most horizon days old: earlier ones need not be read.
+    recent = seen.where(F.col("InvoiceDate") > now - F.expr(f"INTERVAL {horizon + 1} DAYS"))
+    model = model_in_use(spark, folder, model_path)
+    countries = [c["name"].removeprefix("country_") for c in model.inputs if c["name"].startswith("country_")]
+    features = feature_table(recent.join(waiting.select(KEY), KEY, "left_semi").select(*clean.columns), countries=countries)
+    scored = materialize(model.score(features, keep=[KEY, "first_date"]))
+    counts = scored.groupBy("prediction").agg(F.count("*").alias("n"))
+    ranks = running_totals(counts, [], ["prediction"], {"upto": F.col("n")}, descending=[True])
+    listed = scored.join(ranks.select("prediction", (F.col("upto") - F.col("n") + 1).alias("rank")), "prediction").select(
+        KEY, "first_date", (horizon - age).alias("days_left"), "prediction", "rank",
+        (F.col("prediction") >= F.lit(model.threshold)).cast("int").alias("decision"))
+    written = write_parquet_version(listed, output or default_output_path(spark, "recent_shoppers"))
+    return spark.read.parquet(written)
+
+
+def model_signature(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Inputs of the model saved at ``model_path``: position, name, type and the values
+    of its example rows.  Without a path a baseline is fitted on the feature table,
+    saved and read back."""
+    if model_path is None:
+        features = materialize(feature_table(_clean(spark, folder)))
+        model_path = _refit_and_save(spark, features, BASELINE, 0.5, f"{_warehouse(spark)}/rebuy_models/baseline")
+    inputs = boosting.load_model(spark, model_path).inputs
+    by_table = sorted(inputs, key=lambda c: TABLE_ORDER.index("country_" if c["name"].startswith("country_") else c["name"]))
+    return spark.createDataFrame([(i, c["name"], c["type"], c["examples"]) for i, c in enumerate(by_table)],
+                                 "position int, name string, type string, examples array<double>")
+
+
+def promote_best_trial(spark: SparkSession, folder: str, model_path: str | None = None) -> DataFrame:
+    """Refit the recorded trial with the best mean score on all customers and save it as
+    the model that scoring uses, with the best-F1 threshold of the trial's last fold that
+    has positives.  Returns the trial with its settings."""
+    evaluation = materialize(metrics.fold_evaluation(metrics.score_ladder(metrics.scored_rows(read_fold_predictions(spark, folder)))))
+    board = read_table(spark, folder, "trials").join(fold_score_arrays(evaluation).select("trial_id", "mean_score"), "trial_id")
+    best = board.where("mean_score is not null").orderBy(F.desc("mean_score"), "trial_id").first()
+    if best is None:
+        raise ValueError("no recorded trial has a score")
+    folds = evaluation.where((F.col("trial_id") == best["trial_id"]) & (F.col("positives") > 0))
+    last = folds.orderBy(F.desc("fold")).first()
+    ladder = metrics.score_ladder(metrics.scored_rows(read_fold_predictions(spark, folder)).where(
+        (F.col("trial_id") == best["trial_id"]) & (F.col("fold") == last["fold"])))
+    threshold = metrics.best_f1_threshold(ladder).first()["threshold"]
+    params = best["params"]
+    given = {"n_estimators": params["n_estimators"], "max_depth": params["max_depth"], "learning_rate": params["learning_rate"],
+             "subsample": params["subsample"], "colsample": params["colsample_bytree"], "min_split_gain": params["gamma"]}
+    settings = TreeSettings(sampler=best["sampler"], class_weight=best["search"] != "baseline",
+                            **{k: v for k, v in given.items() if v is not None})
+    features = training_features(spark, folder)
+    _refit_and_save(spark, features, settings, threshold, model_path)
+    row = (best["trial_id"], best["search"], best["sampler"], params, best["mean_score"], threshold, features.count())
+    return spark.createDataFrame([row], T.StructType([
+        T.StructField("trial_id", T.LongType()), T.StructField("search", T.StringType()), T.StructField("sampler", T.StringType()),
+        T.StructField("params", TRIAL_PARAMS_TYPE), T.StructField("mean_score", T.DoubleType()),
+        T.StructField("threshold", T.DoubleType()), T.StructField("train_rows", T.LongType())]))
+
+
 def save_load_model(spark: SparkSession, folder: str, settings: TreeSettings = GRID[0],
                     model_path: str | None = None) -> DataFrame:
     """Fit a grid pipeline, score the scoring rows, save, reload in a new
@@ -241,7 +337,7 @@ def explain_model(spark: SparkSession, folder: str, n: int = 200, seed: int = 0,
     from rebuy.operators import explain, ordering
 
     path = model_path or default_model_path(spark)
-    model = _model(spark, folder, path)
+    model = model_in_use(spark, folder, path)
     features = feature_table(_clean(spark, folder), countries=[
         c["name"][len("country_"):] for c in model.inputs if c["name"].startswith("country_")])
     sample = ordering.sample_ordered(features.select(KEY, "first_date"), n=n, seed=seed)

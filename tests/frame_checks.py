@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -31,6 +32,8 @@ def _norm(v):
         return None if math.isnan(v) else v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is dt.date:
+        return dt.datetime(v.year, v.month, v.day)
     if isinstance(v, dict):
         return tuple(_norm(x) for x in v.values())
     if isinstance(v, tuple):
