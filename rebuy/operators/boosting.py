@@ -166,7 +166,8 @@ def fold_splits(rows: DataFrame, folds: int, test_size: int) -> list[tuple[DataF
     return [(rows.where(pos < s), rows.where((pos >= s) & (pos < s + test_size))) for s in starts]
 
 
-def _run_parallel(tasks, parallelism: int):
+def run_parallel(tasks, parallelism: int) -> list:
+    """Results of functions that each start Spark jobs, several at a time."""
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         return list(pool.map(lambda task: task(), tasks))
 
@@ -195,7 +196,7 @@ def cross_validated_scores(features: DataFrame, candidates: list[TreeSettings],
         return lambda: ((key, fi), prepare_rows(splits[fi][0], by_key[key], label=label, inputs=inputs))
 
     missing = [prepare(k, fi) for k in keys for fi in range(folds) if (k, fi) not in cache]
-    cache.update(dict(_run_parallel(missing, parallelism)))
+    cache.update(dict(run_parallel(missing, parallelism)))
 
     # Candidates that differ only in their number of trees share the longest fit.
     longest: dict[TreeSettings, int] = {}

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 from rebuy.functions.columns import (
     NO_GAP_DAYS, calendar_days, day_of_week, elapsed_days, hour_of_day, line_revenue)
 from rebuy.operators.keyed import DEFAULT_HOT_ROWS, DEFAULT_SALT_BUCKETS, attach_per_key
-from rebuy.operators.scan import global_positions
+from rebuy.operators.scan import global_positions, previous_values
+from rebuy.session import materialize
 
 KEY = "CustomerID"
 
@@ -234,61 +235,79 @@ def all_countries(clean: DataFrame) -> list[str]:
     return sorted(r[0] for r in rows)
 
 
+def invoice_totals(clean: DataFrame) -> DataFrame:
+    """Clean lines summed by customer, invoice, time and country, usually one row for
+    each invoice: units, revenue, lines, and the earliest line with its values."""
+    return clean.groupBy(KEY, "Invoice", "InvoiceDate", "Country").agg(
+        F.sum("Quantity").alias("quantity"), F.sum(line_revenue()).alias("revenue"), F.count("*").alias("lines"),
+        F.min("line_id").alias("line_id"), F.min_by("Quantity", "line_id").alias("line_quantity"),
+        F.min_by("Price", "line_id").alias("line_price"))
+
+
 def customer_features(clean: DataFrame, horizon: int = DEFAULT_HORIZON,
                       early_days: int = DEFAULT_EARLY_DAYS,
-                      diversity_days: int = DEFAULT_DIVERSITY_DAYS, **salting) -> DataFrame:
-    """All per-customer features in one aggregate over the annotated lines,
-    with ``first_country`` still as text.
-
-    Every aggregation buffer is fixed-width so Spark uses hash aggregation:
-    the first line's values are ``min_by`` a numeric key (lines at the first
-    purchase time first, then by line id), and the first country is carried
-    as its index in the sorted country vocabulary."""
-    countries = all_countries(clean)
+                      diversity_days: int = DEFAULT_DIVERSITY_DAYS, totals: DataFrame | None = None,
+                      **salting) -> DataFrame:
+    """All per-customer features, with ``first_country`` still as text.
+
+    Lines are reduced once to invoice totals and once to the time each customer first
+    bought each product.  Only those rows meet the customer's first purchase time, and
+    since a product or invoice falls into an early window when its first time does,
+    plain counts replace distinct ones.  ``totals`` are kept ``invoice_totals``.
+
+    Every aggregation buffer is fixed-width so Spark uses hash aggregation: the first
+    line's values are ``min_by`` a numeric key (lines at the first purchase time first,
+    then by line id), and the first country is carried as its index in the sorted
+    country vocabulary."""
+    totals = materialize(invoice_totals(clean)) if totals is None else totals
+    countries = all_countries(totals)
     vocabulary = F.array(*[F.lit(c) for c in countries]) if countries else F.array().cast("array<string>")
-    lines = with_first_date(clean, **salting)
-    elapsed = F.col("elapsed_days")
+    firsts = totals.groupBy(KEY).agg(F.min("InvoiceDate").alias("first_date"), F.count("*").alias("rows"))
+    times = attach_per_key(totals, firsts, KEY, "rows", salt_by="line_id", **salting).withColumn(
+        "elapsed", elapsed_days("InvoiceDate", "first_date"))
     at_first = F.col("InvoiceDate") == F.col("first_date")
-    first_key = F.when(at_first, F.col("line_id")).otherwise(F.lit(_LAST) + F.col("line_id"))
+    line_key = F.when(at_first, F.col("line_id")).otherwise(F.lit(_LAST) + F.col("line_id"))
     country_key = F.when(F.col("Country").isNotNull(), F.col("line_id")).otherwise(F.lit(_LAST))
     # 0 stands for "no country"; buffers then never hold a null value.
-    country_index = F.coalesce(F.array_position(vocabulary, F.col("Country")), F.lit(0)).cast("int")
-    same_day = F.to_date("InvoiceDate") == F.to_date("first_date")
-    agg = lines.groupBy(KEY).agg(
-        F.min("first_date").alias("first_date"),
-        F.max("InvoiceDate").alias("last_date"),
-        F.count_distinct("Invoice").alias("total_orders"),
-        F.sum("Quantity").cast("long").alias("total_quantity"),
-        F.min_by("Quantity", first_key).alias("_q"),
-        F.min_by("Price", first_key).alias("_p"),
-        F.min_by(country_index, country_key).alias("_country"),
-        F.count_distinct(F.when(same_day, F.col("StockCode"))).alias("diversity_first_day"),
-        F.count_if(at_first).alias("_at_first"),
-        F.min(F.when(F.col("InvoiceDate") > F.col("first_date"), F.col("InvoiceDate"))).alias("_next"),
-        F.count_distinct(F.when(elapsed <= early_days, F.col("Invoice"))).alias("freq_3d"),
-        F.sum(F.when(elapsed <= early_days, line_revenue())).alias("monetary_3d"),
-        F.count_distinct(F.when(elapsed <= diversity_days, F.col("StockCode"))).alias("diversity_7d"),
-        F.min(F.when(elapsed > 0, elapsed)).alias("_days"))
-    recency = (F.when(F.col("_at_first") >= 2, F.lit(0))
-               .when(F.col("_next").isNull(), F.lit(NO_GAP_DAYS))
-               .otherwise(elapsed_days("_next", "first_date"))).cast("long")
-    return agg.select(
+    country = F.coalesce(F.array_position(vocabulary, F.col("Country")), F.lit(0)).cast("int")
+    invoices = times.groupBy(KEY, "Invoice").agg(
+        F.min("first_date").alias("first_date"), F.max("InvoiceDate").alias("last_date"), F.sum("quantity").alias("quantity"),
+        F.min("elapsed").alias("elapsed"), F.sum(F.when(F.col("elapsed") <= early_days, F.col("revenue"))).alias("early_revenue"),
+        F.min(line_key).alias("line_key"), F.min_by("line_quantity", line_key).alias("line_quantity"),
+        F.min_by("line_price", line_key).alias("line_price"),
+        F.min(country_key).alias("country_key"), F.min_by(country, country_key).alias("country"),
+        F.sum(F.when(at_first, F.col("lines")).otherwise(0)).alias("lines_at_first"),
+        F.min(F.when(~at_first, F.col("InvoiceDate"))).alias("next_date"),
+        F.min(F.when(F.col("elapsed") > 0, F.col("elapsed"))).alias("days"))
+    orders = invoices.groupBy(KEY).agg(
+        F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date"),
+        F.count("Invoice").alias("total_orders"), F.sum("quantity").cast("long").alias("total_quantity"),
+        F.min_by("line_quantity", "line_key").alias("first_quantity"), F.min_by("line_price", "line_key").alias("first_price"),
+        F.min_by("country", "country_key").alias("country"), F.sum("lines_at_first").alias("lines_at_first"),
+        F.min("next_date").alias("next_date"), F.min("days").alias("days"),
+        F.count_if((F.col("elapsed") <= early_days) & F.col("Invoice").isNotNull()).alias("freq_3d"),
+        F.sum("early_revenue").alias("monetary_3d"))
+    first_bought = clean.where(F.col("StockCode").isNotNull()).groupBy(KEY, "StockCode").agg(F.min("InvoiceDate").alias("bought"))
+    products = first_bought.join(firsts.drop("rows"), KEY).groupBy(KEY).agg(
+        F.count_if(F.to_date("bought") == F.to_date("first_date")).alias("diversity_first_day"),
+        F.count_if(elapsed_days("bought", "first_date") <= diversity_days).alias("diversity_7d"))
+    recency = (F.when(F.col("lines_at_first") >= 2, F.lit(0))
+               .when(F.col("next_date").isNull(), F.lit(NO_GAP_DAYS))
+               .otherwise(elapsed_days("next_date", "first_date"))).cast("long")
+    return orders.join(products, KEY, "left").select(
         KEY,
-        label_from_days("_days", horizon).alias("did_repurchase_7d"),
+        label_from_days("days", horizon).alias("did_repurchase_7d"),
         "first_date", "last_date",
-        F.coalesce(F.col("_days"), F.lit(0)).cast("long").alias("days_to_repurchase"),
-        F.col("total_orders").cast("long").alias("total_orders"),
-        "total_quantity",
-        F.col("_q").alias("first_quantity"),
-        line_revenue("_q", "_p").alias("first_revenue"),
-        F.col("diversity_first_day").cast("long").alias("diversity_first_day"),
-        F.when(F.col("_country") > 0, F.element_at(vocabulary, F.col("_country"))).alias("first_country"),
-        recency.alias("recency_2nd"),
-        F.col("freq_3d").cast("long").alias("freq_3d"),
+        F.coalesce(F.col("days"), F.lit(0)).cast("long").alias("days_to_repurchase"),
+        "total_orders", "total_quantity", "first_quantity",
+        line_revenue("first_quantity", "first_price").alias("first_revenue"),
+        F.coalesce("diversity_first_day", F.lit(0)).cast("long").alias("diversity_first_day"),
+        F.when(F.col("country") > 0, F.element_at(vocabulary, F.col("country"))).alias("first_country"),
+        recency.alias("recency_2nd"), "freq_3d",
         F.coalesce(F.col("monetary_3d"), F.lit(0.0)).alias("monetary_3d"),
         hour_of_day("first_date").alias("first_hour"),
         day_of_week("first_date").alias("first_dow"),
-        F.col("diversity_7d").cast("long").alias("diversity_7d"))
+        F.coalesce("diversity_7d", F.lit(0)).cast("long").alias("diversity_7d"))
 
 
 def add_country_flags(features: DataFrame, countries: Sequence[str],
@@ -309,30 +328,22 @@ def add_country_flags(features: DataFrame, countries: Sequence[str],
 
 
 def feature_table(clean: DataFrame, horizon: int = DEFAULT_HORIZON,
-                  countries: Sequence[str] | None = None, **options) -> DataFrame:
+                  countries: Sequence[str] | None = None, more_countries: Sequence[str] = (),
+                  **options) -> DataFrame:
     """The model's feature table: key, label, dates, repurchase gap, the
     numeric features, one flag per country, then the early features.
 
     ``countries`` fixes the flag vocabulary (a saved model's); by default it
-    is every first country seen, sorted.
+    is every first country seen and ``more_countries``, sorted.
     """
+    totals = materialize(invoice_totals(clean))
     if countries is None:
-        countries = country_vocabulary(clean)
-    features = customer_features(clean, horizon=horizon, **options)
+        flags = {country_column(c): c for c in [*more_countries, *country_vocabulary(totals)]}
+        countries = [flags[c] for c in sorted(flags)] if more_countries else list(flags.values())
+    features = customer_features(clean, horizon=horizon, totals=totals, **options)
     return add_country_flags(features, countries)
 
 
-def _adjacent_gaps(clean: DataFrame, order: list[str], name: str) -> DataFrame:
-    """Elapsed days between each clean line and the customer's next line in
-    ``order``.  Lines are numbered per customer by a running count over range
-    partitions, and line r is joined to line r + 1 on (customer, rank), so a
-    heavy customer is spread over many tasks."""
-    ranked = global_positions(clean.select(KEY, "line_id", "InvoiceDate"), order, name="_r", keys=[KEY])
-    following = ranked.select(KEY, (F.col("_r") - 1).alias("_r"), F.col("InvoiceDate").alias("_next"))
-    pairs = ranked.join(following, [KEY, "_r"], "inner")
-    return pairs.select(KEY, elapsed_days("_next", "InvoiceDate").alias(name))
-
-
 def gap_labels(clean: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     """The gap-based label variant, per customer:
 
@@ -343,14 +354,15 @@ def gap_labels(clean: DataFrame, horizon: int = DEFAULT_HORIZON) -> DataFrame:
     * ``min_gap_days`` - the smallest gap between lines adjacent in time
       order, 999 for a customer with a single line.
     """
-    in_file = _adjacent_gaps(clean, ["line_id"], "g").groupBy(KEY).agg(
-        F.max((F.col("g") <= horizon).cast("int")).alias("_any"))
-    in_time = _adjacent_gaps(clean, ["InvoiceDate", "line_id"], "g").groupBy(KEY).agg(
-        F.min("g").alias("_min"))
-    customers = clean.groupBy(KEY).agg(F.count(F.lit(1)).alias("_n"))
-    return (customers.join(in_file, KEY, "left").join(in_time, KEY, "left").select(
-        KEY, F.coalesce(F.col("_any"), F.lit(0)).cast("long").alias("any_gap_label"),
-        F.coalesce(F.col("_min"), F.lit(NO_GAP_DAYS)).cast("long").alias("min_gap_days")))
+    lines = clean.select(KEY, "line_id", "InvoiceDate")
+    gap = elapsed_days("InvoiceDate", "_before")
+    in_file = previous_values(lines, [KEY], ["line_id"], "InvoiceDate", "_before").groupBy(KEY).agg(
+        F.max((gap <= horizon).cast("long")).alias("_any"))
+    in_time = previous_values(lines, [KEY], ["InvoiceDate", "line_id"], "InvoiceDate", "_before").groupBy(KEY).agg(
+        F.min(gap).alias("_min"))
+    return in_file.join(in_time, KEY).select(
+        KEY, F.coalesce("_any", F.lit(0)).cast("long").alias("any_gap_label"),
+        F.coalesce("_min", F.lit(NO_GAP_DAYS)).cast("long").alias("min_gap_days"))
 
 
 def feature_table_any_gap(clean: DataFrame, horizon: int = DEFAULT_HORIZON,

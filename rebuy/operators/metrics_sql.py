@@ -175,3 +175,28 @@ auc AS (
 SELECT pf.trial_id, (tp + tn) / s AS accuracy, (p0 * s0 + p1 * s1) / s AS precision,
        (r0 * s0 + r1 * s1) / s AS recall, (f1_0 * s0 + f1_1 * s1) / s AS f1, log_loss, auc.roc_auc
 FROM pf JOIN auc USING (trial_id)"""
+
+GAIN_OVER_BASELINE_SQL = """
+WITH scored AS (SELECT DISTINCT trial_id, fold, CustomerID, label, probability FROM fold_predictions),
+first AS (SELECT min(trial_id) AS id FROM trials WHERE search = 'baseline'),
+shared AS (
+    SELECT s.trial_id, s.fold, s.CustomerID, s.label, s.probability AS own, b.probability AS base
+    FROM scored s JOIN scored b ON b.fold = s.fold AND b.CustomerID = s.CustomerID AND b.trial_id = (SELECT id FROM first)
+    WHERE s.trial_id <> b.trial_id),
+wins AS (
+    SELECT a.trial_id, a.fold, a.CustomerID, a.label,
+           avg(CASE WHEN a.own = o.own THEN 0.5 WHEN (a.own > o.own) = (a.label = 1) THEN 1 ELSE 0 END)
+           - avg(CASE WHEN a.base = o.base THEN 0.5 WHEN (a.base > o.base) = (a.label = 1) THEN 1 ELSE 0 END) AS d
+    FROM shared a JOIN shared o ON a.trial_id = o.trial_id AND a.fold = o.fold AND a.label <> o.label GROUP BY ALL),
+folds AS (
+    SELECT trial_id, fold, count(*) AS n, avg(d) FILTER (label = 1) AS gain,
+           var_samp(d) FILTER (label = 1) / count(*) FILTER (label = 1)
+           + var_samp(d) FILTER (label = 0) / count(*) FILTER (label = 0) AS variance
+    FROM wins GROUP BY 1, 2 HAVING count(*) FILTER (label = 1) >= 2 AND count(*) FILTER (label = 0) >= 2),
+summed AS (
+    SELECT trial_id, count(*) AS folds, sum(n) AS customers, avg(gain) AS gain, sqrt(sum(variance)) / count(*) AS std_error
+    FROM folds GROUP BY 1)
+SELECT t.trial_id, CAST(coalesce(folds, 0) AS INT) AS folds, CAST(coalesce(customers, 0) AS BIGINT) AS customers, gain, std_error,
+       gain - 1.96 * std_error AS low, gain + 1.96 * std_error AS high
+FROM trials t LEFT JOIN summed USING (trial_id) WHERE t.trial_id IS DISTINCT FROM (SELECT id FROM first)
+"""

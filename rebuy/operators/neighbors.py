@@ -5,8 +5,9 @@ Exact search partitions the space into cells around pivot rows (each row
 belongs to its nearest pivot), as in Voronoi-based kNN joins (Lu, Shen, Chen
 and Ooi, 2012):
 
-1. A few pivots are drawn (their number is a parameter, so what reaches the
-   driver is bounded) and every row learns its distance to each pivot.
+1. Pivots are drawn, one for some thousand rows up to a bound, and every row
+   finds its nearest one.  A cell that holds more rows than one task should
+   compare, such as many equal rows, is cut into blocks.
 2. Each query row finds its k nearest among the candidates of its own cell;
    its k-th distance ``r`` bounds how far its true neighbours can be.
 3. A candidate in cell j can only be within ``r`` of a query ``x`` of cell i
@@ -14,22 +15,20 @@ and Ooi, 2012):
    ``(d(x, p_j)^2 - d(x, p_i)^2) / (2 d(p_i, p_j)) <= r``; the query visits
    only such cells (outliers with a large ``r`` visit more cells, but only
    they do).
-4. Each query keeps its k best over the cells it searched.
+4. Each query keeps its k best over the blocks it searched.
 
-The result is exact.  Cells are compared within one task each (a cogroup),
-so the pivot count should give cells of a few thousand rows.  Distances are
-compared after rounding to 1e-9, ties broken by the neighbour's key.
+The result is exact.  Distances are compared after rounding to 1e-9, ties broken
+by the neighbour's key.
 """
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -39,9 +38,12 @@ ship_to_tasks(sys.modules[__name__])
 
 KEY = "CustomerID"
 VEC = "features"
-#: Target number of candidate rows per cell.
-ROWS_PER_CELL = 2000
-MAX_PIVOTS = 4096
+#: Target number of candidate rows per cell, and the most that one task compares.
+ROWS_PER_CELL, ROWS_PER_BLOCK = 2000, 10_000
+#: Pivots reach the driver and every task, so their number is bounded.
+MAX_PIVOTS = 16_384
+#: Distances computed at once, and those made exact at once.
+_TABLE_VALUES, _EXACT_ROWS = 2_000_000, 100_000
 
 NEIGHBOR_SCHEMA = T.StructType([
     T.StructField(KEY, T.StringType()), T.StructField("rank", T.IntegerType()),
@@ -49,141 +51,112 @@ NEIGHBOR_SCHEMA = T.StructType([
 
 
 def _matrix(series: pd.Series) -> np.ndarray:
-    if len(series) == 0:
-        return np.zeros((0, 0))
-    return np.stack([np.asarray(v, dtype=float) for v in series])
-
-
-def _pivot_distances(x: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    sq = (x * x).sum(1)[:, None] + (pivots * pivots).sum(1)[None, :] - 2.0 * x @ pivots.T
-    return np.sqrt(np.maximum(sq, 0.0))
-
-
-def _top_k(qx, qid, cx, cid, k, exclude_self, block_values: int = 4_000_000):
-    """Brute-force k nearest of each query among the given candidates, a
-    block of queries at a time so memory stays bounded.  Candidates are put
-    in key order first, so a stable sort on the rounded distance breaks ties
-    by key."""
-    out_rows = []
-    if len(qid) == 0 or len(cid) == 0:
-        return out_rows
-    cid = np.asarray(cid, dtype=object)
-    order = np.argsort(cid, kind="stable")
-    cid, cx = cid[order], cx[order]
-    qid_arr = np.asarray(qid, dtype=object)
-    position = {c: i for i, c in enumerate(cid)}
-    take = min(k, len(cid) - (1 if exclude_self else 0))
-    if take <= 0:
-        return out_rows
-    step = max(1, block_values // max(1, cx.shape[0] * max(1, cx.shape[1])))
-    ranks = np.arange(1, take + 1)
-    for start in range(0, len(qid), step):
+    return np.stack(series.to_numpy()).astype(float) if len(series) else np.zeros((0, 0))
+
+
+def _squares(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+    """Squared distances by one matrix product, rounded in their last digits."""
+    return np.maximum((x * x).sum(1)[:, None] + (y * y).sum(1) - 2.0 * x @ y.T, 0.0)
+
+
+def _exact(x: np.ndarray, y: np.ndarray, rows: np.ndarray, columns: np.ndarray) -> np.ndarray:
+    parts = [np.sqrt(((x[rows[i:i + _EXACT_ROWS]] - y[columns[i:i + _EXACT_ROWS]]) ** 2).sum(1))
+             for i in range(0, len(rows), _EXACT_ROWS)]
+    return np.concatenate(parts) if parts else np.zeros(0)
+
+
+def _top_k(queries: pd.DataFrame, candidates: pd.DataFrame, k: int, exclude_self: bool) -> pd.DataFrame:
+    """The k nearest candidates of each query.  Quick distances choose those that may
+    be among them, whose distances are then computed exactly."""
+    candidates = candidates.sort_values(KEY, kind="stable")
+    qx, cx = _matrix(queries[VEC]), _matrix(candidates[VEC])
+    qid, cid = queries[KEY].to_numpy(), candidates[KEY].to_numpy()
+    place = pd.Series(np.arange(len(cid)), cid) if exclude_self else None
+    take, found = min(k + exclude_self, len(cid)), []
+    step = max(1, _TABLE_VALUES // max(1, len(cid)))
+    for start in range(0, len(qid) if take else 0, step):
         block = qx[start:start + step]
-        d = np.sqrt(((block[:, None, :] - cx[None, :, :]) ** 2).sum(-1))
-        rounded = np.round(d, 9)
+        table = _squares(block, cx)
+        kth = np.partition(table, take - 1, axis=1)[:, take - 1]
+        # Room for the rounding of the product and of compared distances.
+        slack = 1e-12 * ((block * block).sum(1) + (cx * cx).sum(1).max()) + 4e-9 * (1 + np.sqrt(kth))
+        rows, columns = np.nonzero(table <= (kth + slack)[:, None])
         if exclude_self:
-            for r, q in enumerate(qid_arr[start:start + step]):
-                j = position.get(q)
-                if j is not None:
-                    rounded[r, j] = np.inf
-        best = np.argsort(rounded, axis=1, kind="stable")[:, :take]
-        for r in range(block.shape[0]):
-            q = qid_arr[start + r]
-            cols = best[r]
-            valid = np.isfinite(rounded[r, cols])
-            for rank, c, ok in zip(ranks, cols, valid):
-                if ok:
-                    out_rows.append((q, int(rank), cid[c], float(d[r, c])))
-    return out_rows
-
-
-def _assign(pivots: np.ndarray, with_distances: bool):
+            own = place.reindex(qid[start:start + step]).to_numpy()
+            other = own[rows] != columns
+            rows, columns = rows[other], columns[other]
+        distance = _exact(block, cx, rows, columns)
+        order = np.lexsort((columns, np.round(distance, 9), rows))
+        rows, columns, distance = rows[order], columns[order], distance[order]
+        first = np.searchsorted(rows, np.arange(len(block)))
+        near = np.arange(len(rows)) - first[rows] < k
+        found.append(pd.DataFrame({KEY: qid[start + rows[near]], "neighbor_id": cid[columns[near]], "distance": distance[near]}))
+    return pd.concat(found) if found else pd.DataFrame({KEY: [], "neighbor_id": [], "distance": []})
+
+
+def _pivots(candidates: DataFrame, count: int, seed: int) -> np.ndarray:
+    """Distinct rows drawn by a hash of their key."""
+    drawn = (candidates.select(VEC, F.xxhash64(F.lit(seed), KEY).alias("_h"))
+             .orderBy("_h").limit(count * 2).select(VEC).collect())
+    return np.array(list(dict.fromkeys(tuple(r[0]) for r in drawn))[:count], dtype=float)
+
+
+def _in_cells(rows: DataFrame, pivots: np.ndarray, nearest: int = 1) -> DataFrame:
+    """Each row once in each of its ``nearest`` cells."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            if pdf.empty:
-                continue
-            dist = _pivot_distances(_matrix(pdf[VEC]), pivots)
-            pdf["cell"] = dist.argmin(1).astype("int32")
-            if with_distances:
-                pdf["pdist"] = list(dist)
-            yield pdf
-    return run
+            if len(pdf):
+                cells = np.argsort(_squares(_matrix(pdf[VEC]), pivots), axis=1, kind="stable")[:, :nearest]
+                out = pdf.loc[pdf.index.repeat(cells.shape[1])]
+                yield out.assign(cell=cells.ravel().astype("int32"))
+    return rows.select(KEY, VEC).mapInPandas(run, f"{KEY} string, {VEC} array<double>, cell int")
 
 
-def _with_cells(df: DataFrame, pivots: np.ndarray, with_distances: bool) -> DataFrame:
-    fields = list(df.schema.fields) + [T.StructField("cell", T.IntegerType())]
-    if with_distances:
-        fields.append(T.StructField("pdist", T.ArrayType(T.DoubleType())))
-    return df.mapInPandas(_assign(pivots, with_distances), T.StructType(fields))
-
-
-def _cell_search(k: int, exclude_self: bool, kth_only: bool):
-    def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
-        qid = queries[KEY].tolist()
-        rows = _top_k(_matrix(queries[VEC]), qid, _matrix(cands[VEC]), cands[KEY].tolist(),
-                      k, exclude_self)
-        if kth_only:
-            if not qid:
-                return pd.DataFrame({"cell": pd.Series([], dtype="int32"),
-                                     "theta": pd.Series([], dtype="float64")})
-            cell = int(queries["cell"].iloc[0])
-            found: dict = {}
-            for q, rank, _, dist in rows:
-                found[q] = (rank, dist)
-            theta = 0.0
-            for q in qid:
-                rank, dist = found.get(q, (0, math.inf))
-                theta = max(theta, dist if rank >= k else math.inf)
-            return pd.DataFrame({"cell": [cell], "theta": [theta]})
-        return pd.DataFrame(rows, columns=[KEY, "rank", "neighbor_id", "distance"])
-    return run
+def _search(queries: DataFrame, placed: DataFrame, k: int, exclude_self: bool) -> DataFrame:
+    """The k nearest of each query in each block of the cells that it is in."""
+    blocks = F.broadcast(placed.groupBy("cell").agg(F.ceil(F.count("*") / ROWS_PER_BLOCK).alias("blocks")))
+    asked = queries.join(blocks, "cell").select(KEY, VEC, "cell", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("block"))
+    held = placed.join(blocks, "cell").select(KEY, VEC, "cell", F.pmod(F.xxhash64(KEY), F.col("blocks")).alias("block"))
+    held = held.toDF(*held.columns)  # a table may search itself
+    compare = lambda left, right: _top_k(left, right, k, exclude_self)
+    return asked.groupBy("cell", "block").cogroup(held.groupBy("cell", "block")).applyInPandas(
+        compare, f"{KEY} string, neighbor_id string, distance double")
 
 
-def _pivots(candidates: DataFrame, count: int, seed: int) -> np.ndarray:
-    drawn = (candidates.select(VEC, F.md5(F.concat(F.lit(f"{seed}:"), F.col(KEY))).alias("_h"))
-             .orderBy("_h").limit(count * 2).collect())
-    seen, out = set(), []
-    for row in drawn:
-        t = tuple(row[VEC])
-        if t not in seen:
-            seen.add(t)
-            out.append(t)
-        if len(out) == count:
-            break
-    return np.array(out, dtype=float)
-
-
-def _home_search(k: int, exclude_self: bool, gap: np.ndarray):
-    """Search each query's home cell, then list the other cells its true
-    neighbours could lie in: cell j is needed only if the bisecting
-    hyperplane between the home pivot and pivot j is within the query's
-    k-th distance found so far."""
-
-    def run(queries: pd.DataFrame, cands: pd.DataFrame) -> pd.DataFrame:
-        if queries.empty:
-            return pd.DataFrame({KEY: [], VEC: [], "visit": [], "found": []})
-        qid = queries[KEY].tolist()
-        rows = _top_k(_matrix(queries[VEC]), qid, _matrix(cands[VEC]), cands[KEY].tolist(),
-                      k, exclude_self)
-        found: dict = {q: [] for q in qid}
-        for q, _, nb_id, dist in rows:
-            found[q].append((nb_id, dist))
-        pdist = np.stack(queries["pdist"].to_numpy())
-        home = queries["cell"].to_numpy()
-        d_home = pdist[np.arange(len(queries)), home]
-        radius = np.array([max((d for _, d in found[q]), default=math.inf) if len(found[q]) >= k
-                           else math.inf for q in qid])
-        with np.errstate(divide="ignore", invalid="ignore"):
-            bound = (pdist ** 2 - d_home[:, None] ** 2) / (2.0 * gap[home])
-        need = bound <= radius[:, None] + 1e-9
-        need[np.arange(len(queries)), home] = False
-        return pd.DataFrame({KEY: qid, VEC: queries[VEC].to_numpy(),
-                             "visit": [list(np.nonzero(r)[0].astype("int32")) for r in need],
-                             "found": [[{"neighbor_id": n, "distance": d} for n, d in found[q]] for q in qid]})
+def _best(found: DataFrame, k: int) -> DataFrame:
+    """Each query's k nearest of all found: at most k from each block."""
+    entry: Column = F.struct(F.round("distance", 9).alias("rounded"), "neighbor_id", "distance")
+    return found.groupBy(KEY).agg(F.slice(F.array_sort(F.collect_list(entry)), 1, k).alias("near"))
+
 
+def _ranked(best: DataFrame) -> DataFrame:
+    return best.select(KEY, F.posexplode("near").alias("at", "n")).select(
+        KEY, (F.col("at") + 1).alias("rank"), "n.neighbor_id", "n.distance")
+
+
+def _other_cells(pivots: np.ndarray):
+    """The cells besides its own in which a row may have neighbours within ``reach``."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            for start in range(0, len(pdf), step := max(1, _TABLE_VALUES // len(pivots))):
+                part = pdf.iloc[start:start + step]
+                squares, home = _squares(_matrix(part[VEC]), pivots), part["cell"].to_numpy()
+                at = np.arange(len(part))
+                homes, inverse = np.unique(home, return_inverse=True)
+                gap = np.sqrt(_squares(pivots[homes], pivots))[inverse]
+                with np.errstate(divide="ignore", invalid="ignore"):
+                    bound = (squares - squares[at, home][:, None]) / (2.0 * gap)
+                need = ~(bound > part["reach"].to_numpy()[:, None] + 1e-6)
+                need[at, home] = False
+                rows, cells = np.nonzero(need)
+                yield part.iloc[rows][[KEY, VEC]].assign(cell=cells.astype("int32"))
     return run
 
 
+def _pivot_count(candidates: DataFrame) -> int:
+    return max(1, min(MAX_PIVOTS, candidates.count() // ROWS_PER_CELL))
+
+
 def nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 5,
                       exclude_self: bool = True, pivots: int | None = None,
                       seed: int = 0) -> DataFrame:
@@ -193,36 +166,22 @@ def nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 5,
     one row per (query, rank) with the neighbour's key and true distance.
     Each query searches its own cell, then visits only the cells the
     hyperplane bound cannot rule out; the per-query results are merged, at
-    most k per visited cell.
+    most k per visited block.
     """
-    queries = queries.select(KEY, VEC)
-    candidates = candidates.select(KEY, VEC)
-    if pivots is None:
-        pivots = max(1, min(MAX_PIVOTS, candidates.count() // ROWS_PER_CELL))
-    piv = _pivots(candidates, pivots, seed)
-    if len(piv) == 0:
+    drawn = _pivots(candidates, pivots or _pivot_count(candidates), seed)
+    if len(drawn) == 0:
         return queries.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
-    gap = _pivot_distances(piv, piv)
-
-    q_cells = _with_cells(queries, piv, with_distances=True)
-    c_cells = _with_cells(candidates, piv, with_distances=False)
-    home_schema = T.StructType([
-        T.StructField(KEY, T.StringType()), T.StructField(VEC, T.ArrayType(T.DoubleType())),
-        T.StructField("visit", T.ArrayType(T.IntegerType())),
-        T.StructField("found", T.ArrayType(T.StructType([
-            T.StructField("neighbor_id", T.StringType()), T.StructField("distance", T.DoubleType())])))])
-    home = materialize(q_cells.groupBy("cell").cogroup(c_cells.groupBy("cell"))
-                       .applyInPandas(_home_search(k, exclude_self, gap), home_schema))
-    visitors = home.select(KEY, VEC, F.explode("visit").alias("cell"))
-    away = (visitors.groupBy("cell").cogroup(c_cells.groupBy("cell"))
-            .applyInPandas(_cell_search(k, exclude_self, kth_only=False), NEIGHBOR_SCHEMA))
-    near = home.select(KEY, F.explode("found").alias("f")).select(
-        KEY, "f.neighbor_id", "f.distance")
-    merged = near.unionByName(away.select(KEY, "neighbor_id", "distance"))
-    # Each query has at most k rows per visited cell here.
-    order = Window.partitionBy(KEY).orderBy(F.round("distance", 9), F.col("neighbor_id"))
-    ranked = merged.withColumn("rank", F.row_number().over(order).cast("int"))
-    return ranked.where(F.col("rank") <= k).select(KEY, "rank", "neighbor_id", "distance")
+    placed = materialize(_in_cells(candidates, drawn))
+    asking = placed if queries is candidates else materialize(_in_cells(queries, drawn))
+    home = _best(_search(asking, placed, k, exclude_self), k)
+    if len(drawn) == 1:
+        return _ranked(home)
+    home = materialize(home)
+    reach = F.when(F.size("near") == k, F.element_at("near", -1)["distance"]).otherwise(float("inf"))
+    away = asking.join(home.select(KEY, reach.alias("reach")), KEY, "left").fillna(float("inf"), "reach").mapInPandas(
+        _other_cells(drawn), f"{KEY} string, {VEC} array<double>, cell int")
+    near = home.select(KEY, F.explode("near").alias("n")).select(KEY, "n.neighbor_id", "n.distance")
+    return _ranked(_best(near.unionByName(_search(away, placed, k, exclude_self)), k))
 
 
 def approx_nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int = 5,
@@ -230,34 +189,13 @@ def approx_nearest_neighbors(queries: DataFrame, candidates: DataFrame, k: int =
                              spill: int = 3, seed: int = 0) -> DataFrame:
     """Approximate k nearest candidates in one pass: each candidate is placed
     in its ``spill`` nearest cells and each query searches its own cell.  No
-    bound is computed, so no second pass or driver round trip is needed;
-    reported distances are exact, and recall is measured against the exact
-    search in the tests."""
-    queries = queries.select(KEY, VEC)
-    candidates = candidates.select(KEY, VEC)
-    if pivots is None:
-        pivots = max(1, min(MAX_PIVOTS, candidates.count() // ROWS_PER_CELL))
-    piv = _pivots(candidates, pivots, seed)
-    if len(piv) == 0:
+    bound is computed, so no second pass is needed; reported distances are exact, and
+    recall is measured against the exact search in the tests."""
+    drawn = _pivots(candidates, pivots or _pivot_count(candidates), seed)
+    if len(drawn) == 0:
         return queries.sparkSession.createDataFrame([], NEIGHBOR_SCHEMA)
-    spill = max(1, min(spill, len(piv)))
-
-    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            if pdf.empty:
-                continue
-            dist = _pivot_distances(_matrix(pdf[VEC]), piv)
-            nearest = np.argsort(dist, axis=1)[:, :spill]
-            r_idx = np.repeat(np.arange(len(pdf)), spill)
-            yield pd.DataFrame({KEY: pdf[KEY].to_numpy()[r_idx], VEC: pdf[VEC].to_numpy()[r_idx],
-                                "cell": nearest.ravel().astype("int32")})
-
-    placed = candidates.mapInPandas(place, T.StructType([
-        T.StructField(KEY, T.StringType()), T.StructField(VEC, T.ArrayType(T.DoubleType())),
-        T.StructField("cell", T.IntegerType())]))
-    q_cells = _with_cells(queries, piv, with_distances=False)
-    return (q_cells.groupBy("cell").cogroup(placed.groupBy("cell"))
-            .applyInPandas(_cell_search(k, exclude_self, kth_only=False), NEIGHBOR_SCHEMA))
+    placed = materialize(_in_cells(candidates, drawn, max(1, spill)))
+    return _ranked(_best(_search(_in_cells(queries, drawn), placed, k, exclude_self), k))
 
 
 def minority_label(labelled: DataFrame, label: str = "label") -> int:

@@ -72,6 +72,20 @@ def _local_scan(key_names: list[str], value_names: list[str]):
 DEFAULT_WINDOW_ROWS = 1_000_000
 
 
+def split_by_size(df: DataFrame, keys: Sequence[str], window_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """The rows of groups with at most ``window_rows`` rows, and those of larger groups
+    or None where there are none.  At most ``rows / window_rows`` groups are larger, so
+    their list is broadcast."""
+    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_rows"))
+    heavy = materialize(sizes.where(F.col("_scan_rows") > window_rows)
+                        .select(*keys, F.lit(True).alias("_scan_heavy")))
+    if heavy.isEmpty():
+        return df, None
+    tagged = df.join(F.broadcast(heavy), list(keys), "left")
+    return (tagged.where(F.col("_scan_heavy").isNull()).drop("_scan_heavy"),
+            tagged.where(F.col("_scan_heavy").isNotNull()).drop("_scan_heavy"))
+
+
 def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                    sums: dict[str, Column], num_partitions: int | None = None,
                    descending: Sequence[bool] | None = None,
@@ -92,21 +106,15 @@ def running_totals(df: DataFrame, keys: Sequence[str], order: Sequence[Column |
         return _range_totals(df, keys, order, sums, num_partitions, descending)
     plain = [F.col(c) if isinstance(c, str) else c for c in order]
     flags = list(descending) if descending is not None else [False] * len(plain)
-    sizes = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_rows"))
-    heavy = materialize(sizes.where(F.col("_scan_rows") > window_rows)
-                        .select(*keys, F.lit(True).alias("_scan_heavy")))
-    any_heavy = not heavy.isEmpty()
-    tagged = df.join(F.broadcast(heavy), keys, "left") if any_heavy else df.withColumn("_scan_heavy", F.lit(None))
-    light = tagged.where(F.col("_scan_heavy").isNull()).drop("_scan_heavy")
+    light, big = split_by_size(df, keys, window_rows)
     frame = (Window.partitionBy(*keys)
              .orderBy(*[c.desc() if d else c.asc() for c, d in zip(plain, flags)])
              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     types = df.select(*[e.alias(n) for n, e in sums.items()]).schema
     light_out = light.select(*df.columns, *[F.sum(e).over(frame).cast(types[n].dataType).alias(n)
                                            for n, e in sums.items()])
-    if not any_heavy:
+    if big is None:
         return light_out
-    big = tagged.where(F.col("_scan_heavy").isNotNull()).drop("_scan_heavy")
     big_out = _range_totals(big, keys, order, sums, num_partitions, descending)
     return light_out.unionByName(big_out)
 
@@ -170,3 +178,44 @@ def global_positions(df: DataFrame, order: Sequence[Column | str], name: str = "
     ranked = running_totals(df, keys, order, {name: F.lit(1).cast("long")},
                             num_partitions=num_partitions, window_rows=window_rows)
     return ranked.withColumn(name, F.col(name) - F.lit(1))
+
+
+def _local_shift(keys: list[str], value: str, name: str):
+    """Each row's value of the row before it in a sorted partition, with ``_scan_first``
+    on the partition's first row."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            before = pd.concat([pdf.iloc[:1] if last is None else last, pdf.iloc[:-1]])
+            same = (before[keys].to_numpy() == pdf[keys].to_numpy()).all(axis=1)
+            same[0] &= last is not None
+            pdf[name] = before[value].where(same).to_numpy()
+            pdf["_scan_first"] = np.arange(len(pdf)) == (0 if last is None else -1)
+            last = pdf.iloc[-1:]
+            yield pdf
+    return run
+
+
+def previous_values(df: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, name: str,
+                    window_rows: int = DEFAULT_WINDOW_ROWS) -> DataFrame:
+    """Add ``value`` of the row before, within each ``keys`` group in ``order``; null for
+    a group's first row.  ``keys`` must be non-null.
+
+    Groups of up to ``window_rows`` rows use a window by key.  Larger ones are cut into
+    sorted ranges, and the last row of each range is handed to the next."""
+    keys = list(keys)
+    light, big = split_by_size(df, keys, window_rows)
+    out = light.withColumn(name, F.lag(value).over(Window.partitionBy(*keys).orderBy(*order)))
+    if big is None:
+        return out
+    ranged = (big.repartitionByRange(shuffle_partitions(df.sparkSession), *keys, *order)
+              .sortWithinPartitions(*keys, *order).withColumn(_PID, F.spark_partition_id()))
+    schema = T.StructType([*ranged.schema.fields, T.StructField(name, df.schema[value].dataType), T.StructField("_scan_first", T.BooleanType())])
+    shifted = materialize(ranged.mapInPandas(_local_shift(keys, value, name), schema))
+    # One row for each range.
+    last = shifted.groupBy(_PID).agg(F.max_by(F.struct(*keys, F.col(value).alias("_scan_value")), F.struct(*keys, *order)).alias("last"))
+    handed = last.select(F.lead(_PID).over(Window.orderBy(_PID)).alias(_PID), "last.*", F.lit(True).alias("_scan_first"))
+    joined = shifted.join(F.broadcast(handed), [_PID, *keys, "_scan_first"], "left")
+    return out.unionByName(joined.select(*df.columns, F.coalesce(name, "_scan_value").alias(name)))

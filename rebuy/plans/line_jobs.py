@@ -7,12 +7,14 @@ or notebook calls; the operators they compose live in ``rebuy.operators``.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rebuy.operators import clean as clean_ops
 from rebuy.operators import customers as cust
-from rebuy.operators import cohorts, ordering, profile
+from rebuy.operators import cohorts, comebacks, ordering, profile, returns, sheets
 from rebuy.session import materialize
 from rebuy.sources.files import read_export, write_csv, write_table
 from rebuy.sources.tables import PROFILED_TABLES, read_invoice_lines, table_path
@@ -201,6 +203,32 @@ def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
     return cohorts.cohort_retention(read_invoice_lines(spark, folder))
 
 
+def comeback_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Products of the first comeback by products bought at first."""
+    return comebacks.comeback_products(_clean(spark, folder))
+
+
+def net_of_returns(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+    """Purchase lines with what customers kept of them; returns that no purchase accounts
+    for are written to ``output``."""
+    settled = materialize(returns.settle_returns(read_invoice_lines(spark, folder)))
+    write_table(returns.unmatched_returns(settled), output or _output_path(spark, "unmatched_returns"))
+    return returns.net_purchases(settled)
+
+
+def merge_overlapping_sheets(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Add the export's sheets one by one to the stored lines; returns those that count."""
+    lines = read_invoice_lines(spark, folder)
+    store = store or f"{_output_path(spark, 'sales')}/{uuid.uuid4().hex}"
+    for row in lines.select("sheet").distinct().orderBy("sheet").collect():
+        sheets.add_lines(spark, store, lines.where(F.col("sheet").eqNullSafe(F.lit(row[0]))))
+    return sheets.read_sales(spark, store)
+
+
+def _output_path(spark: SparkSession, name: str) -> str:
+    return f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/rebuy_output/{name}"
+
+
 def scoring_batch(spark: SparkSession, folder: str, n: int = 15, seed: int = 0,
                   output: str | None = None) -> DataFrame:
     """Export ``n`` seeded random customers' feature rows for scoring: the

@@ -14,9 +14,9 @@ from rebuy.sources.tables import read_new_customers
 
 def encoded_customers(spark: SparkSession, folder: str, horizon: int = 7) -> DataFrame:
     """Model-input rows built from the invoice lines: key, label, vector.
-    They are kept (checkpointed when the cluster names a folder), since a
-    neighbour search reads them several times."""
-    return materialize(encode.encoded_customers(feature_table(_clean(spark, folder), horizon=horizon)))
+    The feature table is kept (checkpointed when the cluster names a folder), since
+    scaling and a neighbour search read it several times."""
+    return encode.encoded_customers(materialize(feature_table(_clean(spark, folder), horizon=horizon)))
 
 
 def standardize(spark: SparkSession, folder: str) -> DataFrame:

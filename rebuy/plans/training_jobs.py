@@ -8,16 +8,18 @@ search (``fit_first_model``).
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rebuy.functions.columns import elapsed_days
-from rebuy.operators import boosting, metrics
+from rebuy.operators import boosting, metrics, search, trees
 from rebuy.operators.boosting import BASELINE, GRID, KEY, LABEL, TreeSettings
-from rebuy.operators.customers import country_vocabulary, feature_table
+from rebuy.operators.customers import feature_table, repurchase_label, with_first_date
 from rebuy.operators.encode import country_columns
 from rebuy.operators.scan import running_totals
 from rebuy.operators.trials import fold_score_arrays
@@ -50,11 +52,10 @@ def training_features(spark: SparkSession, folder: str, horizon: int = 7) -> Dat
     """The feature table the models learn from, kept for the many fits that
     read it.  Its country flags are those of the customers and, where there is a
     table of rows to be scored, of those rows."""
-    clean = _clean(spark, folder)
-    countries = {c.replace(" ", "_") for c in country_vocabulary(clean)}
+    scoring = []
     if exists(spark, table_path(folder, "new_customers")):
-        countries |= {c.removeprefix("country_") for c in country_columns(read_new_customers(spark, folder))}
-    return materialize(feature_table(clean, horizon=horizon, countries=sorted(countries)))
+        scoring = [c.removeprefix("country_") for c in country_columns(read_new_customers(spark, folder))]
+    return materialize(feature_table(_clean(spark, folder), horizon=horizon, more_countries=scoring))
 
 
 def _fit_summary(features: DataFrame, settings: TreeSettings) -> DataFrame:
@@ -353,62 +354,107 @@ def explain_model(spark: SparkSession, folder: str, n: int = 200, seed: int = 0,
 
 
 #: Search space of the guided search: depth, trees and split penalty.
-ADAPTIVE_DEPTH = (3, 6)
-ADAPTIVE_TREES = (200, 600)
-ADAPTIVE_GAMMA = (0.001, 5.0)
-
-
-def _draw(rng, depths, trees, gammas, around=None):
-    import math
-
-    lo_g, hi_g = math.log(gammas[0]), math.log(gammas[1])
-    step = max(1, (trees[1] - trees[0]) // 4)
-    if around is None:
-        depth = int(rng.integers(depths[0], depths[1] + 1))
-        n = int(rng.integers(trees[0], trees[1] + 1))
-        gamma = math.exp(rng.uniform(lo_g, hi_g))
-    else:
-        depth = int(min(depths[1], max(depths[0], around[0] + rng.integers(-1, 2))))
-        n = int(min(trees[1], max(trees[0], around[1] + rng.integers(-step, step + 1))))
-        gamma = math.exp(min(hi_g, max(lo_g, math.log(around[2]) + rng.normal(0, 0.5))))
-    return depth, n, gamma
+ADAPTIVE_SPACE = [search.Dimension(3, 6, whole=True), search.Dimension(200, 600, whole=True), search.Dimension(0.001, 5.0, log=True)]
 
 
 def adaptive_search(spark: SparkSession, folder: str, trials: int = 30, batch: int = 3,
                     folds: int = 5, test_size: int = 180, seed: int = 42,
-                    parallelism: int = boosting.DEFAULT_PARALLELISM, depths=ADAPTIVE_DEPTH, trees_range=ADAPTIVE_TREES,
-                    gammas=ADAPTIVE_GAMMA) -> DataFrame:
+                    parallelism: int = boosting.DEFAULT_PARALLELISM, space: list[search.Dimension] = ADAPTIVE_SPACE,
+                    model_path: str | None = None) -> DataFrame:
     """Guided search over depth (3-6), trees (200-600) and split penalty
     (0.001-5, log scale) with SMOTE + Tomek, row and column sampling 0.8 and
     the class weight, in rounds of ``batch`` trials on the chronological
-    folds.  The first round samples the space; each later round samples near
-    the best trials so far."""
+    folds.  Each round tries what earlier scores make most promising
+    (``search.propose``).  The best trial is refitted on all customers and saved with
+    the best-F1 threshold of its earlier folds."""
     import numpy as np
 
     rng = np.random.default_rng(seed)
     features = training_features(spark, folder)
-    history: list[tuple[int, int, float, float | None, float | None]] = []
+    history: list[tuple[tuple, float | None]] = []
+    spreads: list[float | None] = []
+    best: tuple[float, TreeSettings, float] | None = None
     # Every round shares the folds and their rebalanced rows.
     cache: dict = {}
-    for round_no in range(max(1, trials // batch)):
-        scored_so_far = sorted((h for h in history if h[3] is not None), key=lambda h: -h[3])
-        if round_no == 0 or not scored_so_far:
-            drawn = [_draw(rng, depths, trees_range, gammas) for _ in range(batch)]
-        else:
-            top = scored_so_far[:batch]
-            drawn = [_draw(rng, depths, trees_range, gammas, around=top[i % len(top)][:3])
-                     for i in range(batch)]
+    while len(history) < trials:
+        drawn = search.propose(space, history, min(batch, trials - len(history)), rng)
         candidates = [TreeSettings(n_estimators=t, max_depth=d, learning_rate=0.05, subsample=0.8,
                                    colsample=0.8, min_split_gain=g, sampler="smote_tomek",
                                    class_weight=True) for d, t, g in drawn]
-        _, by_trial, means, _, _ = _search(features, candidates, folds, test_size, parallelism, cache)
-        for i, (d, t, g) in enumerate(drawn):
-            r = by_trial.get(i)
-            history.append((d, t, g, means[i], r["std_score"] if r else None))
-    ranked = sorted(range(len(history)), key=lambda i: (history[i][3] is None, -(history[i][3] or 0)))
-    rank = {i: 1 + sum(1 for j in range(len(history)) if history[j][3] is not None and history[i][3] is not None
-                       and history[j][3] > history[i][3]) for i in ranked}
-    rows = [(i + 1, i // batch, d, t, g, m, s, rank[i] if m is not None else None)
-            for i, (d, t, g, m, s) in enumerate(history)]
+        scored, by_trial, means, _, top = _search(features, candidates, folds, test_size, parallelism, cache)
+        if means[top] is not None and (best is None or means[top] > best[0]):
+            best = means[top], candidates[top], _threshold_from_earlier_folds(scored, top, folds - 1)
+        history += zip(drawn, means)
+        spreads += [by_trial[i]["std_score"] if i in by_trial else None for i in range(len(drawn))]
+    if best is not None:
+        _refit_and_save(spark, features, best[1], best[2], model_path)
+    scores = [m for _, m in history if m is not None]
+    rows = [(i + 1, i // batch, d, t, g, m, s, None if m is None else 1 + sum(o > m for o in scores))
+            for i, (((d, t, g), m), s) in enumerate(zip(history, spreads))]
     return spark.createDataFrame(rows, "trial int, round int, max_depth int, n_estimators int, gamma double, "
                                        "mean_score double, std_score double, rank int")
+
+
+#: The model whose recall with and without oversampling is compared.
+PLAIN = TreeSettings(n_estimators=400, max_depth=4, learning_rate=0.05, class_weight=True)
+
+
+def recall_gain_from_oversampling(spark: SparkSession, folder: str, min_precision: float = 0.6, folds: int = 5,
+                                  test_size: int = 180, settings: TreeSettings = PLAIN) -> DataFrame:
+    """Recall at a precision with SMOTE and without it, on the same chronological folds
+    and with else equal models, and what it gains; a last row without fold has the
+    sums and means."""
+    candidates = [settings, replace(settings, sampler="smote")]
+    scored = materialize(boosting.cross_validated_scores(training_features(spark, folder), candidates, folds, test_size))
+    sizes = scored.where("trial_id = 0").groupBy("fold").agg(F.count("*").alias("test_rows"), F.count_if(F.col("label") == 1).alias("positives"))
+    recalls = metrics.recall_at_precision(metrics.score_ladder(scored), min_precision)
+    side = lambda trial, name: recalls.where(F.col("trial_id") == trial).select("fold", F.col("recall").alias(name))
+    found = sizes.join(side(0, "recall_without"), "fold", "left").join(side(1, "recall_with"), "fold", "left")
+    found = found.withColumn("gain", F.col("recall_with") - F.col("recall_without"))
+    return found.unionByName(found.agg(
+        F.lit(None).cast("int").alias("fold"), F.sum("test_rows").alias("test_rows"), F.sum("positives").alias("positives"),
+        *[F.avg(c).alias(c) for c in ("recall_without", "recall_with", "gain")]))
+
+
+def monthly_backtest(spark: SparkSession, folder: str, horizon: int = 7, settings: TreeSettings = replace(PLAIN, sampler="smote"),
+                     parallelism: int = boosting.DEFAULT_PARALLELISM, output: str | None = None) -> DataFrame:
+    """What a model trained on the outcomes known at a month's start would have predicted
+    for that month's new shoppers, beside what they did.
+
+    Inputs come from each customer's first 24 hours only, so no later order leaks in.
+    A month's model learns from customers whose ``horizon`` days had passed before the
+    month began; without six of each class there is no prediction.  Average precision and
+    the share of repurchasers of each month are written to ``output``."""
+    clean = materialize(_clean(spark, folder))
+    outcome = repurchase_label(clean, horizon=horizon).select(KEY, F.col("did_repurchase").alias("_outcome"))
+    first_day = with_first_date(clean).where("elapsed_days = 0").select(*clean.columns)
+    known = F.expr(f"INTERVAL {horizon + 1} DAYS")
+    rows = materialize(feature_table(first_day).join(outcome, KEY).withColumn(LABEL, F.col("_outcome")).drop("_outcome")
+                       .withColumn("month", F.trunc("first_date", "month")))
+    end = clean.agg(F.max("InvoiceDate")).first()[0]
+    judged = rows.where(F.col("first_date") + known <= F.lit(str(end)).cast("timestamp_ntz"))
+    inputs = boosting.model_inputs(rows)
+    before = lambda month: rows.where(F.col("first_date") + known <= F.lit(str(month)).cast("timestamp_ntz"))
+    # One row for each month.
+    months = sorted(r[0] for r in judged.select("month").distinct().collect())
+    counts = {m: before(m).agg(F.count_if(F.col(LABEL) == 0), F.count_if(F.col(LABEL) == 1)).first() for m in months}
+    fitted = [m for m in months if min(counts[m]) >= 6]
+    prepared = boosting.run_parallel([lambda m=m: boosting.prepare_rows(before(m), settings, inputs=inputs) for m in fitted], parallelism)
+    models = {}
+    if fitted:
+        train = reduce(DataFrame.unionByName, [p.rows.withColumn("rows_id", F.lit(i)) for i, p in enumerate(prepared)])
+        forests = trees.fit_forests(train, [(i, settings) for i in range(len(fitted))])
+        models = {m: boosting.ScoringModel(p.encoder, forest) for m, p, forest in zip(fitted, prepared, forests)}
+    parts = []
+    for m in months:
+        new = judged.where(F.col("month") == F.lit(m))
+        scored = (boosting.positive_probability(models[m], new, keep=[KEY, "month", "first_date", LABEL]) if m in models
+                  else new.select(KEY, "month", "first_date", LABEL, F.lit(None).cast("double").alias("prediction")))
+        parts.append(scored.select(KEY, "month", "first_date", F.lit(sum(counts[m])).cast("long").alias("train_rows"), "prediction",
+                                   F.col(LABEL).cast("long").alias("did_repurchase")))
+    found = materialize(reduce(DataFrame.unionByName, parts))
+    ladder = metrics.score_ladder(found.where("prediction is not null"), groups=["month"], score="prediction", label="did_repurchase")
+    shares = found.groupBy("month").agg(F.avg("did_repurchase").alias("repurchase_share"))
+    write_parquet_version(shares.join(metrics.average_precision(ladder, groups=["month"]), "month", "left"),
+                          output or default_output_path(spark, "monthly_backtest"))
+    return found

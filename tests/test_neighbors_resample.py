@@ -38,6 +38,16 @@ def test_exact_neighbors_match_brute_force(spark):
     assert {q: [n for _, n in sorted(v)] for q, v in by_q.items()} == expected
 
 
+def test_dense_cells_are_cut_into_blocks(spark, monkeypatch):
+    monkeypatch.setattr("rebuy.operators.neighbors.ROWS_PER_BLOCK", 30)
+    df, rows = _points(spark, n=400, duplicates=150)
+    got = nearest_neighbors(df, df.where("CustomerID is not null"), k=3, pivots=6).orderBy("CustomerID", "rank").collect()
+    by_q: dict = {}
+    for r in got:
+        by_q.setdefault(r["CustomerID"], []).append(r["neighbor_id"])
+    assert by_q == _brute(rows, 3)
+
+
 def test_approximate_neighbors_recall_and_true_distances(spark):
     df, rows = _points(spark, n=400, duplicates=0)
     got = approx_nearest_neighbors(df, df, k=5, pivots=8).collect()

@@ -28,6 +28,8 @@ def test_feature_aggregate_stays_in_the_jvm(spark, sf0001):
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas"):
         assert python_node not in plan
     assert "Window" not in plan
+    # Lines are read for the products only; all else comes from kept invoice totals.
+    assert "Expand" not in plan and plan.count("FileScan") <= 2
 
 
 def test_results_do_not_depend_on_partitioning(spark, sf0001):

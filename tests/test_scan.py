@@ -1,10 +1,11 @@
 """Running totals over range partitions equal window results."""
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from rebuy.operators.scan import global_positions, running_totals
+from rebuy.operators.scan import global_positions, previous_values, running_totals
 
 
 def _data(spark):
@@ -55,3 +56,15 @@ def test_positions_do_not_need_reused_exchanges(spark):
     finally:
         spark.conf.unset("spark.sql.exchange.reuse")
     assert (found["n"], found["top"]) == (3_000_000, 2_999_999)
+
+
+@pytest.mark.parametrize("window_rows", [10_000, 500])
+def test_previous_values_match_a_window(spark, window_rows):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "41")
+    try:
+        df = _data(spark)
+        got = previous_values(df, ["k"], ["o"], "v", "before", window_rows=window_rows)
+        expected = df.select("*", F.lag("v").over(Window.partitionBy("k").orderBy("o")).alias("before"))
+        assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
