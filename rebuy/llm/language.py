@@ -188,6 +188,25 @@ def fit_language_model(labelled: DataFrame, vocabulary_file: str) -> LanguageMod
     return LanguageModel([r.lang for r in rows], np.concatenate([chances, np.zeros((1, len(rows)))]), vocabulary_file)
 
 
+def _predictions(model: LanguageModel, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, list[str], list[float]]]:
+    """Rows with their languages and scores."""
+    n = len(model.languages)
+    memo = kept_in_worker(model.mark, lambda: WordRows(model.word_scores, np.float64, n + 1))
+    for batch in batches:
+        for rows, texts in text_slices(batch):
+            names, scores = [], []
+            for places in memo.of([letter_words(t) for t in texts]):
+                total = memo.rows.data[places].sum(axis=0)
+                if not n or not total[n]:
+                    names.append(UNKNOWN)
+                    scores.append(0.0)
+                    continue
+                best = int(np.argmax(total[:n]))
+                names.append(model.languages[best])
+                scores.append(float(1 / np.exp(total[:n] - total[best]).sum()))
+            yield rows, names, scores
+
+
 def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """``doc_id, lang_pred, score`` for each row of ``documents(doc_id, text)``.
 
@@ -198,28 +217,29 @@ def predict_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     shared = documents.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        n = len(model.languages)
-        memo = kept_in_worker(model.mark, lambda: WordRows(model.word_scores, np.float64, n + 1))
-        for batch in batches:
-            for rows, texts in text_slices(batch):
-                names, scores = [], []
-                for places in memo.of([letter_words(t) for t in texts]):
-                    total = memo.rows.data[places].sum(axis=0)
-                    if not n or not total[n]:
-                        names.append(UNKNOWN)
-                        scores.append(0.0)
-                        continue
-                    best = int(np.argmax(total[:n]))
-                    names.append(model.languages[best])
-                    scores.append(float(1 / np.exp(total[:n] - total[best]).sum()))
-                yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                                                 names=["doc_id", "lang_pred", "score"])
+        for rows, names, scores in _predictions(shared.value, batches):
+            yield pa.RecordBatch.from_arrays([rows.column("doc_id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                                             names=["doc_id", "lang_pred", "score"])
 
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return rows.mapInArrow(predict, "doc_id long, lang_pred string, score double")
 
 
+def keep_clear_language(documents: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
+    """The rows of ``documents(text)``, with all their columns, whose language has at
+    least this score.  Texts without a letter, and nulls, go.  When no language was
+    learned, all others stay."""
+    if not model.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}"))
+    shared = documents.sparkSession.sparkContext.broadcast(model)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, names, scores in _predictions(shared.value, batches):
+            yield rows.filter(pa.array([name != UNKNOWN and score >= min_score for name, score in zip(names, scores)], pa.bool_()))
+
+    return documents.mapInArrow(keep, documents.schema)
+
+
 def held_out(folds: int, fold: int):
     """Rows kept from fits: the checksum of the id, as text, falls in ``fold``."""
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold

@@ -17,8 +17,10 @@ import pyarrow.compute as pc
 SLICE_BYTES = 2_000_000
 #: The same where distinct words are gathered first, which pays off with more text.
 WIDE_SLICE_BYTES = 8_000_000
-#: Distinct words a worker remembers before it starts afresh.
-MEMO_WORDS = 600_000
+#: Distinct words a worker remembers before it starts afresh, and the bytes that they
+#: and their rows take, about: text without spaces is one long word.
+MEMO_WORDS, MEMO_BYTES = 600_000, 120_000_000
+_WORD_BYTES = 100
 
 
 def raw_texts(column: pa.Array | pa.ChunkedArray) -> Iterator[bytes]:
@@ -75,27 +77,40 @@ class _Places(dict):
 
 
 class WordRows:
-    """One row of numbers for each distinct word, made in bulk by ``make``."""
+    """One row of numbers for each distinct word, made in bulk by ``make``.
 
-    def __init__(self, make: Callable[[list[bytes]], np.ndarray], dtype, width: int | None = None):
-        self.make, self.dtype, self.width = make, dtype, width
+    A Python worker outlives its tasks, so only the rows used last stay: using others
+    clears them."""
+
+    last_used: WordRows | None = None
+
+    def __init__(self, make: Callable[[list[bytes]], np.ndarray], dtype, width: int | None = None,
+                 clear: Callable[[], None] = lambda: None):
+        self.make, self.dtype, self.width, self.clear = make, dtype, width, clear
         self.reset()
 
     def reset(self) -> None:
-        self.places, self.rows = _Places(), Growing(self.dtype, self.width)
+        self.places, self.rows, self.size = _Places(), Growing(self.dtype, self.width), 0
+        self.clear()
 
     def of(self, texts: list[list[bytes]]) -> list[np.ndarray]:
         """For each list of words the places of their rows."""
-        if len(self.places) > MEMO_WORDS:
+        if WordRows.last_used is not self:
+            if WordRows.last_used is not None:
+                WordRows.last_used.reset()
+            WordRows.last_used = self
+        if len(self.places) > MEMO_WORDS or self.size > MEMO_BYTES:
             self.reset()
         get = self.places.__getitem__
         found = [np.fromiter(map(get, words), np.int32, len(words)) for words in texts]
         if self.places.new:
             try:
-                self.rows.extend(self.make(self.places.new))
+                rows = self.make(self.places.new)
+                self.rows.extend(rows)
             except BaseException:
                 self.reset()  # the places have no rows
                 raise
+            self.size += rows.nbytes + sum(map(len, self.places.new)) + _WORD_BYTES * len(self.places.new)
             self.places.new = []
         return found
 
@@ -104,17 +119,18 @@ class WordLists:
     """A list of numbers for each distinct word, made in bulk by ``make``."""
 
     def __init__(self, make: Callable[[list[bytes]], list[list[int]]]):
-        self.values = Growing(np.int32)
-        self.ends = WordRows(self._make, np.int64, 2)
+        self.ends = WordRows(self._make, np.int64, 2, self._clear)
         self.lists = make
 
+    def _clear(self) -> None:
+        self.values = Growing(np.int32)
+
     def _make(self, words: list[bytes]) -> np.ndarray:
-        if not self.ends.rows.n:
-            self.values = Growing(np.int32)
         lists = self.lists(words)
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
         ends = self.values.n + np.cumsum(sizes)
         self.values.extend(np.fromiter((x for one in lists for x in one), np.int32, int(sizes.sum())))
+        self.ends.size += 4 * int(sizes.sum())
         return np.stack([ends - sizes, sizes], axis=1)
 
     def joined(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
