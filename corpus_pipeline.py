@@ -9,7 +9,6 @@ it, so a lost executor costs at most one stage's tasks.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from rebuy.llm import decontaminate, language, near_copies, pieces, secret_scan, storage
 
@@ -19,20 +18,20 @@ MIN_LANGUAGE_SCORE = 0.5
 
 def with_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drops documents whose text shows no language: those without letters, and
-    those that no language explains better than all others together."""
-    model = language.fit_language_model(docs, language.piece_file())
-    found = language.predict_language(docs, model)
-    clear = found.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= MIN_LANGUAGE_SCORE))
-    return docs.join(clear.select("doc_id"), "doc_id", "left_semi")
+    those that no language explains better than all others together.  Without any
+    labelled language only the former go."""
+    return language.keep_clear_language(docs, language.fit_language_model(docs, language.piece_file()), MIN_LANGUAGE_SCORE)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keeps the first document of each group of near copies."""
-    return docs.join(near_copies.near_copy_groups(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """Keeps the first document of each group of near copies.  Rows without a doc_id
+    cannot be told apart and stay."""
+    return docs.join(near_copies.near_copy_groups(docs).where("not kept").select("doc_id"), "doc_id", "left_anti")
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drops documents that hold a passage of the benchmark."""
+    """Drops documents that hold a passage of the benchmark, but for rows without a
+    doc_id."""
     found = decontaminate.contaminated_documents(docs, storage.read(spark, folder, "benchmark"))
     return docs.join(found.where("contaminated").select("doc_id"), "doc_id", "left_anti")
 
