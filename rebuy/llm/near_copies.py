@@ -42,7 +42,8 @@ BLOCK_SHINGLES = 1_500_000
 _DRAWS = np.random.default_rng(7).integers(1, 1 << 63, CHUNKS * CHUNK_VALUES + SHINGLE_WORDS, np.uint64) | np.uint64(1)
 _HASH_FACTORS, _WORD_FACTORS = _DRAWS[:-SHINGLE_WORDS], _DRAWS[-SHINGLE_WORDS:]
 
-_words = WordRows(lambda words: np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64), np.uint64)
+# Hashing is cheap: only frequent words are worth remembering.
+_words = WordRows(lambda words: np.array([xxhash.xxh3_64_intdigest(w) for w in words], np.uint64), np.uint64, most=150_000)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:

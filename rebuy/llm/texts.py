@@ -85,8 +85,8 @@ class WordRows:
     last_used: WordRows | None = None
 
     def __init__(self, make: Callable[[list[bytes]], np.ndarray], dtype, width: int | None = None,
-                 clear: Callable[[], None] = lambda: None):
-        self.make, self.dtype, self.width, self.clear = make, dtype, width, clear
+                 clear: Callable[[], None] = lambda: None, most: int = MEMO_WORDS):
+        self.make, self.dtype, self.width, self.clear, self.most = make, dtype, width, clear, most
         self.reset()
 
     def reset(self) -> None:
@@ -99,7 +99,7 @@ class WordRows:
             if WordRows.last_used is not None:
                 WordRows.last_used.reset()
             WordRows.last_used = self
-        if len(self.places) > MEMO_WORDS or self.size > MEMO_BYTES:
+        if len(self.places) > self.most or self.size > MEMO_BYTES:
             self.reset()
         get = self.places.__getitem__
         found = [np.fromiter(map(get, words), np.int32, len(words)) for words in texts]
