@@ -138,6 +138,29 @@ def test_nearest_examples_against_all_cosines():
         assert cosines == pytest.approx(np.sort(distinct @ dense(*text))[::-1][:toxicity.NEIGHBOURS])
 
 
+def test_calibration_makes_votes_chances():
+    draw = np.random.default_rng(5)
+    shares = draw.random(20_000)
+    chances = toxicity.chance(2 * toxicity.log_odds(shares) - 1)
+    labels = (draw.random(20_000) < chances).astype(int)
+    slope, shift = toxicity.fit_calibration(shares, labels, np.ones(20_000))
+    found = toxicity.chance(slope * toxicity.log_odds(shares) + shift)
+    for low in np.arange(0, 1, 0.1):
+        part = (found >= low) & (found < low + 0.1)
+        assert labels[part].mean() == pytest.approx(found[part].mean(), abs=0.05)
+    assert toxicity.fit_calibration(shares, np.ones(20_000), np.ones(20_000)) == (1.0, 0.0)
+    assert toxicity.fit_calibration(shares, 1 - labels, np.ones(20_000)) == (1.0, 0.0)
+
+
+def test_examples_do_not_vote_on_themselves():
+    # Two copies with unlike labels, and a text of its own.
+    a, b = np.array([0, 1]), np.array([2])
+    examples = [(1, 1, 1.0, a, a + 1), (2, 0, 1.0, a, a + 1), (3, 1, 1.0, b, b)]
+    index = toxicity.ExampleIndex(np.ones(3), examples, 0.5)
+    first, second, alone = index.shares_without_own([(a, a + 1), (a, a + 1), (b, b)], [1, 0, 1], [1.0, 1.0, 1.0])
+    assert first < 0.5 < second and np.isnan(alone)
+
+
 PAGE = """<html><head><title>T</title><script>var t="</p>";</script></head><body><nav><a href="/a">Home</a></nav>
 <div class="cookie-notice">We use cookies.</div><article><h1>Title &amp; more</h1><p>First <b>bold</b>
  text.<p>Second.<br>Line</p><aside>Related</aside><div class="comments"><p>Reader says hello to everybody here.</p></div></article>
