@@ -125,12 +125,17 @@ class WordLists:
     def _clear(self) -> None:
         self.values = Growing(np.int32)
 
-    def _make(self, words: list[bytes]) -> np.ndarray:
+    def numbers(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The lists of ``words`` one after another, and the length of each."""
         lists = self.lists(words)
         sizes = np.fromiter(map(len, lists), np.int64, len(lists))
+        return np.fromiter((x for one in lists for x in one), np.int32, int(sizes.sum())), sizes
+
+    def _make(self, words: list[bytes]) -> np.ndarray:
+        values, sizes = self.numbers(words)
         ends = self.values.n + np.cumsum(sizes)
-        self.values.extend(np.fromiter((x for one in lists for x in one), np.int32, int(sizes.sum())))
-        self.ends.size += 4 * int(sizes.sum())
+        self.values.extend(values)
+        self.ends.size += values.nbytes
         return np.stack([ends - sizes, sizes], axis=1)
 
     def joined(self, texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray]:

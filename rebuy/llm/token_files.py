@@ -9,19 +9,19 @@ can fetch the counts alone, or the ids of a few documents, without the rest.
 from __future__ import annotations
 
 import os
-import re
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rebuy.llm import storage
-from rebuy.llm.texts import MEMO_WORDS, WIDE_SLICE_BYTES, WordLists, list_column, text_slices
+from rebuy.llm.texts import WIDE_SLICE_BYTES, WordLists, list_column, text_slices
 from rebuy.session import shuffle_partitions
 
 FILE_SCHEMA = "doc_id long, part int, before long, n_tokens long, ids array<int>"
@@ -36,38 +36,61 @@ FILE_OPTIONS = {
 }
 
 
-#: ASCII characters after a letter that are neither letters, digits nor spaces, up to the word's end.
-_MARKS = re.compile(rb"(?<=[a-z])[!-/:-@\[-`{-~]+$", re.MULTILINE)
+#: Words that the tokenizer gets as one string, and the control character between them.
+JOINED_WORDS, BETWEEN = 500, "\x01"
+
+
+class WordIds(WordLists):
+    """Token ids of each distinct word."""
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.between = self._ids([BETWEEN])[0]
+        super().__init__(lambda words: self._ids([w.decode() for w in words]))
+
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        return [x.ids for x in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def numbers(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Many words are encoded as one string and cut at the ids between them.  Where
+        these are not as many as expected, a word holds one itself, and the words are
+        encoded one by one."""
+        parts = [words[i:i + JOINED_WORDS] for i in range(0, len(words), JOINED_WORDS)]
+        values, sizes = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
+        joint = f" {BETWEEN} ".encode()
+        for part, ids in zip(parts, self._ids([joint.join(part).decode() for part in parts])):
+            ids = np.array(ids, np.int32)
+            cuts = np.flatnonzero(ids == self.between[0])
+            if len(self.between) == 1 and len(cuts) == len(part) - 1:
+                found = np.delete(ids, cuts), np.diff(cuts, prepend=-1, append=len(ids)) - 1
+            else:
+                found = super().numbers(part)
+            values.append(found[0])
+            sizes.append(found[1])
+        return np.concatenate(values), np.concatenate(sizes)
 
 
 @lru_cache(maxsize=2)
-def _word_ids(tokenizer_file: str) -> WordLists:
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    ids: dict[bytes, list[int]] = {}
-
-    def encode(words: list[bytes]) -> list[list[int]]:
-        # Case does not matter, and a letter and a mark after it are never in one
-        # token, so a word is encoded once for all the marks that follow it.  Words
-        # that may hold a special token stay as they are.
-        joined = b"\n".join(words)
-        special = [i for i, w in enumerate(words) if b"<|" in w] if b"<|" in joined else []
-        joined = joined.lower()
-        cores, lowered = _MARKS.sub(b"", joined).split(b"\n"), joined.split(b"\n")
-        for i in special:
-            cores[i] = lowered[i] = words[i]
-        tails = [w[len(c):] if len(w) > len(c) else b"" for c, w in zip(cores, lowered)]
-        if len(ids) > MEMO_WORDS // 2:
-            ids.clear()
-        parts = list({*cores, *tails} - ids.keys())
-        found = tokenizer.encode_batch_fast([p.decode() for p in parts], add_special_tokens=False)
-        ids.update(zip(parts, [x.ids for x in found]))
-        return [ids[c] + ids[t] if t else ids[c] for c, t in zip(cores, tails)]
-
-    return WordLists(encode)
+def _word_ids(tokenizer_file: str) -> WordIds:
+    return WordIds(tokenizer_file)
+
+
+#: Lowers A-Z and turns a line end into a space.
+_LOWER = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 10 else c for c in range(256))
+_MARK_AFTER_LETTER = r"([a-z])([!-/:-@\[-`{-~])"
+
+
+def _spaced(texts: list[bytes]) -> list[bytes]:
+    """The texts in lower case, with a space between a letter and a mark after it, so
+    that a word is encoded once for all marks.  Texts that may hold a special token
+    only lose their line ends."""
+    special = {i: t.replace(b"\n", b" ") for i, t in enumerate(texts) if b"<|" in t}
+    plain = pa.array([b"" if i in special else t.translate(_LOWER) for i, t in enumerate(texts)], pa.large_binary())
+    spaced = pc.replace_substring_regex(plain.cast(pa.large_string()), _MARK_AFTER_LETTER, r"\1 \2")
+    return [special.get(i, t) for i, t in enumerate(spaced.cast(pa.large_binary()).to_pylist())]
 
 
 def _encoder(tokenizer_file: str, end_id: int):
@@ -75,7 +98,7 @@ def _encoder(tokenizer_file: str, end_id: int):
         words, part, before = _word_ids(tokenizer_file), TaskContext.get().partitionId(), 0
         for batch in batches:
             for rows, texts in text_slices(batch, limit=WIDE_SLICE_BYTES):
-                ids, sizes = words.joined_split([t.replace(b"\n", b" ") for t in texts], b" ")
+                ids, sizes = words.joined_split(_spaced(texts), b" ")
                 ends = np.cumsum(sizes)
                 ids = np.insert(ids, ends, end_id)
                 sizes = sizes + 1
@@ -92,9 +115,9 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     """Encode every whole text and write the ids, each document closed by
     ``end_id``.
 
-    The tokenizer must drop white space and treat the parts around spaces and
-    line ends on their own, as tokenizers with word ends do: then equal words
-    are encoded once.  Null and empty texts give the end id alone; other columns
+    The tokenizer must lower-case, drop white space and treat the parts around it on
+    their own, and never join a letter and an ASCII mark after it: then equal words
+    are encoded once.  Its special tokens begin with ``<|``.  Null and empty texts give the end id alone; other columns
     of ``documents`` are ignored; repeated ids stay repeated rows.
     """
     rows = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))

@@ -54,6 +54,17 @@ def test_token_files_round_trip(spark, odd_documents, no_documents):
     assert token_files.read_token_files(spark, path).count() == 0
 
 
+def test_word_ids_equal_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    file = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    texts = ["It's l'homme's,  a.'s (B)\nC<\u0338 x\u0301!", "\x01 a\x01b \x01", "", "\u0130stanbul \u017f\ufb01 \u01c5", "one<|endoftext|>Two<|EndOfText|>",
+             prose(3, 3000).replace("a ", "A! ")]
+    ids, sizes = token_files.WordIds(file).joined_split(token_files._spaced([t.encode() for t in texts]), b" ")
+    wanted = [Tokenizer.from_file(file).encode(t, add_special_tokens=False).ids for t in texts]
+    assert sizes.tolist() == [len(x) for x in wanted] and ids.tolist() == sum(wanted, [])
+
+
 def test_pieces_equal_the_library(odd_documents, no_documents):
     import sentencepiece
 
