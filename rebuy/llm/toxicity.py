@@ -127,7 +127,6 @@ class ExampleIndex:
         self.holders, self.values = holders[order], values[order]
         held[common] = 0
         self.starts = np.concatenate([[0], np.cumsum(held)])
-        self.calibration = (1.0, 0.0)
 
     def vector(self, ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
         weights = (1 + np.log(counts)) * self.weights[ids]
@@ -183,9 +182,9 @@ class ExampleIndex:
         toxic, all_votes = (cosines[:, None] ** 2 * votes).sum(axis=0)
         return (toxic + self.prior * self.prior_votes) / (all_votes + self.prior_votes)
 
-    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[tuple[float, list[int]]]:
+    def scores(self, texts: list[tuple[np.ndarray, np.ndarray]], calibration: tuple[float, float]) -> Iterator[tuple[float, list[int]]]:
         """For each text the chance that it is toxic, and the examples that voted."""
-        slope, shift = self.calibration
+        slope, shift = calibration
         for at in range(0, len(texts), TEXTS):
             part = texts[at:at + TEXTS]
             for (ids, _), (places, cosines) in zip(part, self.nearest(part)):
@@ -289,8 +288,8 @@ def label_ratio(toxic: np.ndarray, clean: np.ndarray, n_toxic: int, n_clean: int
     return np.maximum(2 * (part(toxic, n_toxic) + part(clean, n_clean)), 0)
 
 
-def fit_examples(labelled: DataFrame, documents: DataFrame | None = None) -> tuple[Broadcast, ExampleIndex]:
-    """Terms and index of ``labelled(doc_id, text, toxic, weight)``, of at most
+def fit_examples(labelled: DataFrame, documents: DataFrame | None = None) -> tuple[Broadcast, Broadcast, tuple[float, float]]:
+    """Terms, index and calibration of ``labelled(doc_id, text, toxic, weight)``, of at most
     about ``FIT_TEXTS`` texts of each class; each votes for the texts that it stands
     for.  Document frequencies come from ``documents``, or else from the examples.
     Null texts are empty."""
@@ -321,37 +320,34 @@ def fit_examples(labelled: DataFrame, documents: DataFrame | None = None) -> tup
     rows = sample.mapInArrow(vectors, "doc_id long, toxic int, weight double, terms array<int>, counts array<int>").toArrow()
     columns = [rows[c].to_pylist() for c in ("doc_id", "toxic", "weight")]
     lists = [[x.values.to_numpy() for x in rows[c]] for c in ("terms", "counts")]
-    index = ExampleIndex(weights, list(zip(*columns, *lists)), prior)
-    shared = labelled.sparkSession.sparkContext.broadcast(index)
+    index = labelled.sparkSession.sparkContext.broadcast(ExampleIndex(weights, list(zip(*columns, *lists)), prior))
 
     def votes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms_of = vocabulary.value.counter()
         for batch in batches:
             for rows, texts in text_slices(batch):
-                shares = shared.value.shares_without_own(list(terms_of(texts)), rows["toxic"].to_pylist(), rows["weight"].to_pylist())
+                shares = index.value.shares_without_own(list(terms_of(texts)), rows["toxic"].to_pylist(), rows["weight"].to_pylist())
                 yield pa.RecordBatch.from_arrays([pa.array(list(shares), pa.float64()), rows["toxic"], rows["weight"]],
                                                  names=["share", "toxic", "weight"])
 
     found = sample.mapInArrow(votes, "share double, toxic int, weight double").where("not isnan(share)").toArrow()
-    index.calibration = fit_calibration(*(found[c].to_numpy() for c in ("share", "toxic", "weight")))
-    return vocabulary, index
+    return vocabulary, index, fit_calibration(*(found[c].to_numpy() for c in ("share", "toxic", "weight")))
 
 
-def score_texts(documents: DataFrame, fitted: tuple[Broadcast, ExampleIndex]) -> DataFrame:
+def score_texts(documents: DataFrame, fitted: tuple[Broadcast, Broadcast, tuple[float, float]]) -> DataFrame:
     """``doc_id, score, evidence`` for each row of ``documents(doc_id, text)``.
 
     ``score`` is the chance of a toxic text, from 0 to 1; ``evidence`` lists the examples that voted.
     Texts without any term of the examples, also empty and null ones, get the toxic
     share of the examples without one.
     """
-    vocabulary, index = fitted
-    shared = documents.sparkSession.sparkContext.broadcast(index)
+    vocabulary, index, calibration = fitted
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         terms_of = vocabulary.value.counter()
         for batch in batches:
             for rows, texts in text_slices(batch):
-                found = list(shared.value.scores(list(terms_of(texts))))
+                found = list(index.value.scores(list(terms_of(texts)), calibration))
                 yield pa.RecordBatch.from_arrays(
                     [rows.column("doc_id"), pa.array([s for s, _ in found], pa.float64()),
                      pa.array([e for _, e in found], pa.list_(pa.int64()))], names=["doc_id", "score", "evidence"])
