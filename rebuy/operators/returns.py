@@ -20,15 +20,20 @@ def settle_returns(lines: DataFrame) -> DataFrame:
     """
     known = normalize_customer_id(drop_anonymous(lines.where("Quantity <> 0")))
     # A return may take back what was bought at the same time.
-    order = Window.partitionBy(KEY, "StockCode").orderBy("InvoiceDate", F.col("Quantity") < 0, "line_id")
-    so_far, from_here = (order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(0, Window.unboundedFollowing))
+    group = Window.partitionBy(KEY, "StockCode")
+    order = group.orderBy("InvoiceDate", F.col("Quantity") < 0, "line_id")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    # The rows from here on, as those so far in reverse order: a frame that ends with the
+    # group would be added up anew for each row.
+    from_here = group.orderBy(F.desc("_place")).rowsBetween(Window.unboundedPreceding, 0)
     lifted = F.greatest(-F.min("_sum").over(so_far), F.lit(0))
-    heights = (known.withColumn("_sum", F.sum("Quantity").over(so_far)).withColumn("_lift", lifted)
-               .withColumn("_height", F.col("_sum") + F.col("_lift")).withColumn("_least", F.min("_height").over(from_here))
-               .withColumn("_unmatched", F.col("_lift") - F.coalesce(F.lag("_lift").over(order), F.lit(0))))
+    heights = (known.withColumn("_sum", F.sum("Quantity").over(so_far)).withColumn("_place", F.row_number().over(order))
+               .withColumn("_lift", lifted).withColumn("_height", F.col("_sum") + F.col("_lift"))
+               .withColumn("_unmatched", F.col("_lift") - F.coalesce(F.lag("_lift").over(order), F.lit(0)))
+               .withColumn("_least", F.min("_height").over(from_here)))
     kept = F.greatest(F.col("_least") - (F.col("_height") - F.col("Quantity")), F.lit(0))
     matched = F.when(F.col("Quantity") > 0, F.col("Quantity") - kept).otherwise(-F.col("Quantity") - F.col("_unmatched"))
-    return heights.withColumn("matched", matched.cast("long")).drop("_sum", "_lift", "_height", "_least", "_unmatched")
+    return heights.withColumn("matched", matched.cast("long")).drop("_sum", "_place", "_lift", "_height", "_least", "_unmatched")
 
 
 def net_purchases(settled: DataFrame) -> DataFrame:

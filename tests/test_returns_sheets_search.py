@@ -49,6 +49,12 @@ def test_returns_take_the_latest_units(spark):
     assert {r.line_id: r.unmatched for r in returns.unmatched_returns(settled).collect()} == unmatched
 
 
+def test_work_for_a_group_grows_with_its_lines(spark):
+    """A frame up to the group's end is added up again for each of its rows."""
+    settled = returns.settle_returns(_lines(spark, [(1, 1.0, "A", 5, 0)]))
+    assert "unboundedfollowing" not in settled._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 @pytest.mark.parametrize("order", [("a", "b", "c"), ("c", "a", "b", "a", "c")])
 def test_sheets_in_any_order_and_again(spark, tmp_path, order):
     row = lambda i, sheet, q=1: (i, "I", "A", None, q, dt.datetime(2011, 1, 1), 2.0, None, None, sheet)
