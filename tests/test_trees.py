@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from rebuy.operators.boosting import TreeSettings
-from rebuy.operators.trees import BinnedRows, Forest, boost, grow_tree
+from rebuy.operators.trees import BinnedRows, Forest, StoredRows, boost, grow_tree
 
 
 def _rows(n=300, seed=3):
@@ -65,3 +65,28 @@ def test_split_penalty_and_one_class():
     plain = TreeSettings(n_estimators=3)
     assert len(boost(x, y, np.ones(len(y)), TreeSettings(n_estimators=3, min_split_gain=1e9))) == 3
     assert len(boost(x, np.zeros(len(y)), np.ones(len(y)), plain)) >= 3
+
+
+def test_rows_in_batches_give_the_same_trees_and_keep_no_zeros():
+    x, y = _rows()
+    stored = StoredRows()
+    for start in range(0, len(x), 70):
+        stored.add(x[start:start + 70])
+    settings = TreeSettings(n_estimators=5, max_depth=4, subsample=0.8)
+    pd.testing.assert_frame_equal(boost(stored, y, np.ones(len(y)), settings), boost(x, y, np.ones(len(y)), settings))
+    assert sum(len(at) for found in stored.entries for at, _ in found) == np.count_nonzero(x)
+
+
+def test_deeper_levels_split_as_if_all_rows_were_added_up():
+    """A child's sums may be what remains of its parent's."""
+    x, y = _rows(n=800)
+    g, h = 0.5 - y, np.full(len(y), 0.25)
+    nodes = {n[0]: n for n in grow_tree(BinnedRows(x, 1000), g, h, np.ones(4, bool), 3, 0.0, 1.0)[0]}
+    inside = {0: np.ones(len(x), bool)}
+    for i in sorted(nodes):
+        _, feature, threshold, left, right, gain, cover, _ = nodes[i]
+        assert np.isclose(cover, h[inside[i]].sum())
+        if feature is not None:
+            assert np.isclose(gain, _brute_gain(x[inside[i]], g[inside[i]], h[inside[i]])[0])
+            goes_left = x[:, feature] < threshold
+            inside[left], inside[right] = inside[i] & goes_left, inside[i] & ~goes_left
