@@ -2,10 +2,12 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from rebuy.operators.neighbors import approx_nearest_neighbors, nearest_neighbors, tomek_links
+from rebuy.operators.neighbors import (
+    ROWS_PER_BLOCK, _other_cells, approx_nearest_neighbors, nearest_neighbors, tomek_links)
 from rebuy.operators.resample import smote
 
 
@@ -48,6 +50,24 @@ def test_dense_cells_are_cut_into_blocks(spark, monkeypatch):
     assert by_q == _brute(rows, 3)
 
 
+def test_queries_of_a_cell_are_dealt_out(spark, monkeypatch):
+    monkeypatch.setattr("rebuy.operators.neighbors.QUERIES_PER_BLOCK", 25)
+    df, rows = _points(spark, n=300, duplicates=100)
+    by_q: dict = {}
+    for r in nearest_neighbors(df, df, k=3, pivots=4).orderBy("CustomerID", "rank").collect():
+        by_q.setdefault(r["CustomerID"], []).append(r["neighbor_id"])
+    assert by_q == _brute(rows, 3)
+
+
+def test_visits_to_other_cells_leave_in_small_batches():
+    rng = np.random.default_rng(1)
+    pivots = rng.normal(size=(50, 3))
+    rows = pd.DataFrame({"CustomerID": [str(i) for i in range(1000)], "features": list(rng.normal(size=(1000, 3))),
+                         "cell": 0, "reach": float("inf")})
+    sizes = [len(batch) for batch in _other_cells(pivots)(iter([rows]))]
+    assert sum(sizes) == 1000 * 49 and max(sizes) <= ROWS_PER_BLOCK
+
+
 def test_approximate_neighbors_recall_and_true_distances(spark):
     df, rows = _points(spark, n=400, duplicates=0)
     got = approx_nearest_neighbors(df, df, k=5, pivots=8).collect()
