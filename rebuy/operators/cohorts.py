@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from rebuy.functions.columns import line_revenue
 from rebuy.operators.clean import drop_anonymous, drop_returns, normalize_customer_id
 from rebuy.operators.customers import KEY
+from rebuy.operators.profile import invoices_together
 
 
 def _months_between(later: Column, earlier: Column) -> Column:
@@ -19,7 +20,7 @@ def copies_counted_once(lines: DataFrame) -> DataFrame:
     ``copies``: how many the sheet with most of them has.  Sheets overlap, so the same
     sale may stand in several; repeats inside one sheet are sales of their own."""
     same = [c for c in lines.columns if c not in ("line_id", "sheet")]
-    return (lines.groupBy(*same, "sheet").agg(F.count("*").alias("copies"))
+    return (invoices_together(lines).groupBy(*same, "sheet").agg(F.count("*").alias("copies"))
             .groupBy(*same).agg(F.max("copies").alias("copies")))
 
 
