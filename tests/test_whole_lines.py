@@ -5,7 +5,7 @@ import datetime as dt
 
 import pytest
 
-from rebuy.operators import cohorts, profile
+from rebuy.operators import cohorts, profile, sheets
 from rebuy.sources.tables import INVOICE_LINES_SCHEMA
 
 T0 = dt.datetime(2011, 1, 1)
@@ -16,7 +16,7 @@ def _exchanges(df) -> list[str]:
     return [line for line in plan.splitlines() if "Exchange " in line]
 
 
-@pytest.mark.parametrize("compare", [profile.repeated_line_report, cohorts.copies_counted_once])
+@pytest.mark.parametrize("compare", [profile.repeated_line_report, cohorts.copies_counted_once, sheets.mark_sales])
 def test_lines_are_dealt_out_once_by_invoice(spark, compare):
     moved, = _exchanges(compare(spark.createDataFrame([], INVOICE_LINES_SCHEMA)))
     assert "Invoice" in moved and "Description" not in moved
