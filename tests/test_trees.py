@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 
 from rebuy.operators.boosting import TreeSettings
-from rebuy.operators.trees import BinnedRows, Forest, StoredRows, boost, grow_tree
+from rebuy.operators.trees import BinnedRows, Forest, StoredRows, boost, fit_forests, grow_tree
 
 
 def _rows(n=300, seed=3):
@@ -90,3 +90,21 @@ def test_deeper_levels_split_as_if_all_rows_were_added_up():
             assert np.isclose(gain, _brute_gain(x[inside[i]], g[inside[i]], h[inside[i]])[0])
             goes_left = x[:, feature] < threshold
             inside[left], inside[right] = inside[i] & goes_left, inside[i] & ~goes_left
+
+
+def test_every_row_is_learned_from_when_a_fit_is_dealt_into_parts(spark):
+    x, y = _rows(n=900)
+    deal = np.arange(len(y)) * 7919
+    rows = spark.createDataFrame([(0, int(c), 1.0, v, int(d)) for c, v, d in zip(y, x.tolist(), deal)],
+                                 "rows_id int, label long, weight double, features array<double>, deal long")
+    settings = TreeSettings(n_estimators=6, learning_rate=0.3)
+    forest, = fit_forests(rows, [(0, settings)], part_rows=300)
+    alone = [Forest(boost(x[at], y[at], np.ones(at.sum()), settings)) for at in (deal % 3 == i for i in range(3))]
+    def odds(f):
+        p = f.compiled().probability(x)
+        return np.log(p / (1 - p))
+
+    assert np.allclose(odds(forest), np.mean([odds(f) for f in alone], axis=0))
+    assert np.allclose(odds(forest.first(2)), np.mean([odds(f.first(2)) for f in alone], axis=0))
+    first_trees = forest.nodes[(forest.nodes["tree_id"] < 3) & (forest.nodes["node_id"] == 0)]
+    assert np.isclose(first_trees["cover"].sum(), 900 / 4)  # each row weighs 1/4 before the first tree
